@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: rounding, cell parsing, statuses, periods."""
 
 from aqueduct.functions.numeric import pct_or_zero, ratio_or_zero, rnd
-from aqueduct.functions.periods import period_of_label
+from aqueduct.functions.periods import label_periods, parse_period_label
 from aqueduct.functions.status import user_type
 from aqueduct.functions.text import (
     is_missing,
@@ -21,7 +21,8 @@ __all__ = [
     "parse_key",
     "parse_key_or_zero",
     "pct_or_zero",
-    "period_of_label",
+    "label_periods",
+    "parse_period_label",
     "ratio_or_zero",
     "rnd",
     "strip_unicode",

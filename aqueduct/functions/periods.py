@@ -12,12 +12,22 @@ Month names are English and matched ignoring case; ``yyyy`` is four digits
 and ``yy`` two, read as 2000 to 2099.  The period is the first day of that
 month; a header that matches no layout (``Notes``, ``Meter1``, ``13/23``)
 names no period.
+
+Headers are few (one per sheet column) while cells are many, so the rule is
+applied to the distinct headers only (:func:`label_periods`), on executors
+through ``mapInPandas``, and the small result is joined back to the cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import datetime as dt
+import re
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 TRAILING_TIME_PATTERN = r"[ T][0-9]{1,2}:[0-9]{2}.*$"
 
@@ -32,50 +42,76 @@ MONTH_ABBREVIATIONS = tuple(name[:3] for name in MONTH_NAMES)
 _D = "([0-9]{1,2})"
 _Y4 = "([0-9]{4})"
 _Y2 = "([0-9]{2})"
-_MON = "([A-Za-z]{3})"
-_MONTH = "([A-Za-z]+)"
 
-# (layout, regex, group of year, month, day, whether the year has two digits,
-#  whether the month is a name).  Order decides between ambiguous layouts.
+# Layouts in order of preference: (name, pattern, order of the captured fields).
+# Fields: y year, m month number, d day, a month abbreviation, n full month name.
 LAYOUTS = (
-    ("yyyy-M-d", f"^{_Y4}-{_D}-{_D}$", 1, 2, 3, False, False),
-    ("yyyy/M/d", f"^{_Y4}/{_D}/{_D}$", 1, 2, 3, False, False),
-    ("M/d/yyyy", f"^{_D}/{_D}/{_Y4}$", 3, 1, 2, False, False),
-    ("M/d/yy", f"^{_D}/{_D}/{_Y2}$", 3, 1, 2, True, False),
-    ("d/M/yyyy", f"^{_D}/{_D}/{_Y4}$", 3, 2, 1, False, False),
-    ("yyyy-M", f"^{_Y4}-{_D}$", 1, 2, None, False, False),
-    ("M/yyyy", f"^{_D}/{_Y4}$", 2, 1, None, False, False),
-    ("M/yy", f"^{_D}/{_Y2}$", 2, 1, None, True, False),
-    ("MMM-yy", f"^{_MON}-{_Y2}$", 2, 1, None, True, True),
-    ("MMM-yyyy", f"^{_MON}-{_Y4}$", 2, 1, None, False, True),
-    ("MMM yyyy", f"^{_MON} {_Y4}$", 2, 1, None, False, True),
-    ("MMMM yyyy", f"^{_MONTH} {_Y4}$", 2, 1, None, False, True),
+    ("yyyy-M-d", f"{_Y4}-{_D}-{_D}", "ymd"),
+    ("yyyy/M/d", f"{_Y4}/{_D}/{_D}", "ymd"),
+    ("M/d/yyyy", f"{_D}/{_D}/{_Y4}", "mdy"),
+    ("M/d/yy", f"{_D}/{_D}/{_Y2}", "mdy"),
+    ("d/M/yyyy", f"{_D}/{_D}/{_Y4}", "dmy"),
+    ("yyyy-M", f"{_Y4}-{_D}", "ym"),
+    ("M/yyyy", f"{_D}/{_Y4}", "my"),
+    ("M/yy", f"{_D}/{_Y2}", "my"),
+    ("MMM-yy", f"([A-Za-z]{{3}})-{_Y2}", "ay"),
+    ("MMM-yyyy", f"([A-Za-z]{{3}})-{_Y4}", "ay"),
+    ("MMM yyyy", f"([A-Za-z]{{3}}) {_Y4}", "ay"),
+    ("MMMM yyyy", f"([A-Za-z]+) {_Y4}", "ny"),
 )
+_COMPILED = tuple((name, re.compile(pattern), fields) for name, pattern, fields in LAYOUTS)
+_TIME = re.compile(TRAILING_TIME_PATTERN)
+
+
+def _as_date(fields: str, groups: tuple[str, ...]) -> dt.date | None:
+    values = dict(zip(fields, groups))
+    year = int(values["y"])
+    if len(values["y"]) == 2:
+        year += 2000
+    if "m" in values:
+        month = int(values["m"])
+    else:
+        names = MONTH_ABBREVIATIONS if "a" in values else MONTH_NAMES
+        key = (values.get("a") or values.get("n")).lower()
+        if key not in names:
+            return None
+        month = names.index(key) + 1
+    day = int(values.get("d", 1))
+    try:
+        dt.date(year, month, day)
+    except ValueError:
+        return None
+    return dt.date(year, month, 1)
+
+
+def parse_period_label(label: str | None) -> dt.date | None:
+    """The first day of the month ``label`` names, or None."""
+    if label is None:
+        return None
+    text = _TIME.sub("", label, count=1)
+    for _, pattern, fields in _COMPILED:
+        match = pattern.fullmatch(text)
+        if match:
+            found = _as_date(fields, match.groups())
+            if found is not None:
+                return found
+    return None
+
+
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pd.DataFrame({
+            "period_label": pdf["period_label"],
+            "period": pd.Series([parse_period_label(x) for x in pdf["period_label"]], dtype="object"),
+        })
+
 
+def label_periods(labels: DataFrame) -> DataFrame:
+    """``period_label, period`` for a frame of distinct header texts.
 
-def _month_number(name: Column, full: bool) -> Column:
-    names = MONTH_NAMES if full else MONTH_ABBREVIATIONS
-    lookup = F.create_map(*[x for i, n in enumerate(names, 1) for x in (F.lit(n), F.lit(i))])
-    return F.element_at(lookup, F.lower(name))
-
-
-def _candidate(text: Column, regex: str, yg: int, mg: int, dg: int | None, two_digit: bool,
-               named: bool, full_name: bool) -> Column:
-    year = F.regexp_extract(text, regex, yg).try_cast("int")
-    if two_digit:
-        year = year + F.lit(2000)
-    raw_month = F.regexp_extract(text, regex, mg)
-    month = _month_number(raw_month, full_name) if named else raw_month.try_cast("int")
-    day = F.regexp_extract(text, regex, dg).try_cast("int") if dg else F.lit(1)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(text.rlike(regex), F.try_to_date(iso, "yyyy-MM-dd"))
-
-
-def period_of_label(label: Column) -> Column:
-    """First day of the month a header names, or null when it names none."""
-    text = F.regexp_replace(label, TRAILING_TIME_PATTERN, "")
-    candidates = [
-        _candidate(text, regex, yg, mg, dg, two, named, layout == "MMMM yyyy")
-        for layout, regex, yg, mg, dg, two, named in LAYOUTS
-    ]
-    return F.trunc(F.coalesce(*candidates), "month")
+    ``mapInPandas`` is opaque to the optimizer, so a filter on ``period``
+    downstream can never be pushed back onto the (many) cells.  The parser is
+    shipped to executors by value, so they need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return labels.select("period_label").mapInPandas(_parse_batches, "period_label string, period date")

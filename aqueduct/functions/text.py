@@ -23,13 +23,20 @@ MISSING_TOKENS = ("N/A", "NA", "#N/A", "null", "NaN")
 # Optional sign, digits with optional fraction or a fraction alone, optional exponent.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space in the Unicode sense, including no-break spaces.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing is kept."""
-    return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_missing(c: Column) -> Column:

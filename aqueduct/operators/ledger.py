@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqueduct.functions.periods import period_of_label
+from aqueduct.functions import periods
 from aqueduct.functions.text import is_missing, is_non_numeric, parse_amount, parse_key
 
 LEDGER_COLUMNS = ("subscription_id", "period", "amount", "row_id", "source_file")
@@ -35,8 +35,7 @@ def label_periods(raw: DataFrame) -> DataFrame:
     Headers repeat on every cell of their column, so parsing runs once per
     distinct text rather than once per cell.
     """
-    labels = raw.select("period_label").distinct()
-    return labels.select("period_label", period_of_label(F.col("period_label")).alias("period"))
+    return periods.label_periods(raw.select("period_label").distinct())
 
 
 def parsed_cells(raw: DataFrame) -> DataFrame:
@@ -154,9 +153,9 @@ def period_labels(raws: list[DataFrame]) -> DataFrame:
     for raw in raws:
         part = raw.select("period_label", "source_file")
         labels = part if labels is None else labels.unionByName(part)
-    return (labels.groupBy("period_label")
-            .agg(F.count_distinct("source_file").alias("sheets"))
-            .select("period_label", period_of_label(F.col("period_label")).alias("period"), "sheets"))
+    counts = labels.groupBy("period_label").agg(F.count_distinct("source_file").alias("sheets"))
+    return (counts.join(periods.label_periods(counts), "period_label", "left")
+            .select("period_label", "period", "sheets"))
 
 
 def billing_quality_by_file(raw: DataFrame, measure: str) -> DataFrame:
