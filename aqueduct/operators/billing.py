@@ -52,12 +52,25 @@ def ledger_periods(*ledgers: DataFrame) -> Column:
     return periods.agg(F.array_sort(F.collect_set("period"))).scalar()
 
 
-def linked_block_sums(ledger: DataFrame, links: DataFrame, amount: str) -> DataFrame:
-    """Ledger amounts summed per (block_id, period) over linked subscriptions; unlinked rows drop out."""
-    return (ledger.select("subscription_id", "period", amount)
+# Amounts are summed as decimals: the sum is then exact and independent of the order
+# in which partitions combine, so rounding a total that lies on .5 is reproducible.
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(c: str) -> Column:
+    return F.sum(F.col(c).cast(EXACT))
+
+
+def linked_block_sums(ledger: DataFrame, links: DataFrame, amount: str, exact: bool = False) -> DataFrame:
+    """Ledger amounts summed per (block_id, period) over linked subscriptions; unlinked rows drop out.
+
+    With ``exact`` the sums stay decimals for further exact summation.
+    """
+    sums = (ledger.select("subscription_id", "period", amount)
             .join(links.select("subscription_id", "block_id"), "subscription_id")
             .groupBy("block_id", "period")
-            .agg(F.sum(amount).alias(amount)))
+            .agg(exact_sum(amount).alias(amount)))
+    return sums if exact else sums.withColumn(amount, F.col(amount).cast("double"))
 
 
 def block_totals(links: DataFrame, volume: DataFrame, value: DataFrame) -> DataFrame:
@@ -78,11 +91,11 @@ def block_totals(links: DataFrame, volume: DataFrame, value: DataFrame) -> DataF
 
 def area_sums(ledger: DataFrame, links: DataFrame, assignment: DataFrame, level: str, amount: str) -> DataFrame:
     """Unrounded ledger amounts per (area, period) for blocks whose first building has an area."""
-    blocks = linked_block_sums(ledger, links, amount)
+    blocks = linked_block_sums(ledger, links, amount, exact=True)
     owners = assignment.where(F.col(level).isNotNull()).select("block_id", level)
     return (blocks.join(owners, "block_id")
             .groupBy(level, "period")
-            .agg(F.sum(amount).alias(amount)))
+            .agg(F.sum(amount).cast("double").alias(amount)))
 
 
 def area_period_grid(summary: DataFrame, level: str, ledger: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
@@ -183,7 +196,7 @@ def pct_billed_by_year(volume_billing_rows: DataFrame, level: str) -> DataFrame:
 
 def network_billing_gap(volume: DataFrame, consumption: DataFrame) -> DataFrame:
     """All billed volume per month, linked or not, against the whole population's consumption."""
-    billed = volume.groupBy("period").agg(rnd(F.sum("volume"), 0).alias("billed_m3"))
+    billed = volume.groupBy("period").agg(rnd(exact_sum("volume").cast("double"), 0).alias("billed_m3"))
     return (billed.withColumn("month", F.month("period"))
             .join(consumption.select("month", "consumption_m3"), "month")
             .select("period", "billed_m3", "consumption_m3",
