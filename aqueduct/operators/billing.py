@@ -27,16 +27,15 @@ from aqueduct.params import DEFAULTS, Assumptions
 def block_assignment(valid: DataFrame) -> DataFrame:
     """Per non-null block: its first valid building's attributes, its building and zone counts.
 
-    ``min(struct(row_id, ...))`` picks the first building with a partial
+    ``min_by(column, row_id)`` picks the first building's values with a partial
     aggregate, so the placeholder block that many buildings share costs no
-    more than any other.
+    more than any other; columns a job does not use are pruned away.
     """
-    first = F.min(F.struct("row_id", "zone", "dma", "x", "y", "status", "user_type")).alias("f")
-    agg = (valid.where(F.col("block_id").isNotNull())
-           .groupBy("block_id")
-           .agg(first, F.count(F.lit(1)).alias("buildings"), F.count_distinct("zone").alias("zone_count")))
-    return agg.select("block_id", F.col("f.row_id").alias("first_row_id"), "f.zone", "f.dma", "f.x", "f.y",
-                      "f.status", "f.user_type", "buildings", "zone_count")
+    firsts = [F.min_by(c, "row_id").alias(c) for c in ("zone", "dma", "x", "y", "status", "user_type")]
+    return (valid.where(F.col("block_id").isNotNull())
+            .groupBy("block_id")
+            .agg(F.min("row_id").alias("first_row_id"), *firsts,
+                 F.count(F.lit(1)).alias("buildings"), F.count_distinct("zone").alias("zone_count")))
 
 
 def ledger_periods(*ledgers: DataFrame) -> Column:
@@ -99,12 +98,16 @@ def area_sums(ledger: DataFrame, links: DataFrame, assignment: DataFrame, level:
 
 
 def area_period_grid(summary: DataFrame, level: str, ledger: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
-    """Every area of the summary against every ledger period, with that month's demand."""
+    """Every area of the summary against every ledger period, with that month's demand.
+
+    Area demand has a row per area and month of year; joining it on the month to
+    the ledger's distinct periods yields every (area, period) pair as an equi-join.
+    The distinct periods come from the same ledger aggregate the billed sums use,
+    so Spark computes that aggregate once and reuses its shuffle output.
+    """
     demand = area_demand(summary, level, a).select(level, "month", "demand_m3")
-    grid = summary.select(level, F.explode(ledger_periods(ledger)).alias("period"))
-    return (grid.withColumn("month", F.month("period"))
-            .join(demand, [level, "month"])
-            .drop("month"))
+    periods = ledger.select("period").distinct().withColumn("month", F.month("period"))
+    return demand.join(periods, "month").select(level, "period", "demand_m3")
 
 
 def volume_billing(summary: DataFrame, level: str, volume: DataFrame, links: DataFrame,

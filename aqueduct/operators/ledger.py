@@ -7,10 +7,12 @@ blank or non-numeric amount counts as 0 (and is reported).  When several
 cells give the same subscription and month, the one from the earliest sheet
 row (smallest ``row_id``) wins and the rest are discarded, not summed.
 
-The winner is picked with ``min(struct(row_id, ...))``: an associative
+The winner is picked with ``min_by(column, row_id)``: an associative
 aggregate that Spark combines on each partition before the shuffle, so the
 bulk account that fills a tenth of every sheet reduces to one row per month
-before any data moves.  Exact repeated deliveries of a cell are copies and
+before any data moves.  Each column is its own aggregate, so a job that never
+reads ``source_file`` does not carry it: the optimizer drops the unused
+aggregate and the rest runs as a hash aggregate.  Exact repeated deliveries of a cell are copies and
 change no winner.
 """
 
@@ -70,10 +72,11 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
     Works on any frame with the ledger columns, so merges, backfills and
     streams reuse it to combine an old ledger with new cells.
     """
-    best = (candidates
+    return (candidates
             .groupBy("subscription_id", "period")
-            .agg(F.min(F.struct("row_id", "amount", "source_file")).alias("w")))
-    return best.select("subscription_id", "period", "w.amount", "w.row_id", "w.source_file")
+            .agg(F.min_by("amount", "row_id").alias("amount"),
+                 F.min("row_id").alias("row_id"),
+                 F.min_by("source_file", "row_id").alias("source_file")))
 
 
 def build_ledger(raw: DataFrame) -> DataFrame:

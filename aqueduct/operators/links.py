@@ -48,13 +48,12 @@ def bad_link_cells(raw: DataFrame) -> DataFrame:
 def clean_links(raw: DataFrame) -> DataFrame:
     """One row per subscription: its block, from the valid row with the smallest ``row_id``.
 
-    ``min(struct(row_id, block_id))`` aggregates partially on each partition,
-    so a subscription repeated on many rows never gathers into one task.
+    ``min_by(block_id, row_id)`` aggregates partially on each partition, so a
+    subscription repeated on many rows never gathers into one task.
     """
-    first = (parsed_link_rows(raw).where("valid")
-             .groupBy("subscription_id")
-             .agg(F.min(F.struct("row_id", "block_id")).alias("first")))
-    return first.select("subscription_id", "first.block_id", "first.row_id")
+    return (parsed_link_rows(raw).where("valid")
+            .groupBy("subscription_id")
+            .agg(F.min_by("block_id", "row_id").alias("block_id"), F.min("row_id").alias("row_id")))
 
 
 def link_quality_report(raw: DataFrame) -> DataFrame:
