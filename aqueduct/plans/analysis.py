@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqueduct.operators import approx, attribution, billing, demand, ledger, links, population, spatial, survey
+from aqueduct.functions.numeric import pct_or_zero
 from aqueduct.params import DEFAULTS, Assumptions
 from aqueduct.plans.model import WaterModel
 
@@ -349,3 +350,39 @@ def approx_consumption_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of monthly billed volume per zone."""
     m = model(spark, folder)
     return approx.approx_consumption_quantiles(m.volume, m.links, m.assignment)
+
+
+# --- planning views ---------------------------------------------------------------------------
+
+def dma_loss_ranking(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Dmas ranked by mean monthly commercial loss over a range, with the loss per resident.
+
+    The ranking window runs over one row per dma (already aggregated), never
+    over bills, so it stays small however large the ledger grows.
+    """
+    from pyspark.sql import Window
+
+    m = model(spark, folder)
+    losses = billing.in_periods(m.losses("dma"), start, end)
+    per_dma = losses.groupBy("dma").agg(F.avg("loss").alias("mean_loss"), F.count(F.lit(1)).alias("months"))
+    people = m.summary("dma").select("dma", "population")
+    rows = per_dma.join(people, "dma")
+    per_person = F.when(F.col("population") > 0, F.col("mean_loss") / F.col("population"))
+    return rows.select(
+        "dma", "months", "population", F.col("mean_loss").alias("average_loss"),
+        per_person.alias("loss_per_person"),
+        F.rank().over(Window.orderBy(F.desc("mean_loss"), "dma")).alias("rank"),
+    )
+
+
+def zone_demand_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's modelled monthly demand as a share of the whole surveyed network's consumption.
+
+    The shares of a month add up to less than 100 where non-users, buildings
+    without a zone and rounding keep demand below consumption.
+    """
+    m = model(spark, folder)
+    consumption = demand.network_consumption(m.valid).select("month", "consumption_m3")
+    return (m.demand("zone").join(consumption, "month")
+            .select("zone", "month", "demand_m3", "consumption_m3",
+                    pct_or_zero(F.col("demand_m3"), F.col("consumption_m3"), 1).alias("share_pct")))
