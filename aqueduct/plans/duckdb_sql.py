@@ -1,4 +1,4 @@
-"""Reference SQL for the analysis jobs, written for DuckDB over the raw tables.
+"""The analysis jobs restated as DuckDB SQL over the raw tables.
 
 Each constant states what one job returns, independently of the Spark code,
 so tests can compare the two.  The raw tables are expected as views named

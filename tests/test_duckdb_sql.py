@@ -1,9 +1,9 @@
-"""Every job with reference SQL agrees with DuckDB on the small and the odd tables."""
+"""Every job with DuckDB SQL agrees with it on the small and the odd tables."""
 
 import pytest
 
 from aqueduct.plans import analysis, ingest
-from aqueduct.plans import reference_sql as R
+from aqueduct.plans import duckdb_sql as R
 
 from compare import diff_rows, duckdb_rows
 from conftest import RAW_TABLES
@@ -52,7 +52,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, name, tables):
+def test_job_matches_duckdb_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     job, sql = CASES[name]
     df = job(spark, folder)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force recomputation in plain Python."""
+"""Jobs without DuckDB SQL, checked against brute-force recomputation in plain Python."""
 
 import math
 
