@@ -164,36 +164,55 @@ def period_labels(raws: list[DataFrame]) -> DataFrame:
 def billing_quality_by_file(raw: DataFrame, measure: str) -> DataFrame:
     """Per delivered sheet: size, header, blank, bad-cell, repeat and re-delivery counts.
 
-    The distinct cells are computed once; row-level facts are folded into one
-    aggregate per sheet.  Repeated subscriptions are found by the first row of
-    each (sheet, subscription), again a partial aggregate.
+    Distinct cells are folded first into one row per sheet row and one row per
+    (sheet, header), then summed per sheet; no aggregate needs a distinct count
+    over cells, so nothing is expanded or shuffled more than once per level.
     """
     total = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("table_rows"))
     cells = parsed_cells(raw.dropDuplicates(["row_id", "period_label"]))
     named = F.col("period").isNotNull()
-    per_cell = cells.groupBy("source_file").agg(
-        F.count_distinct("row_id").alias("sheet_rows"),
+    per_row = cells.groupBy("source_file", "row_id").agg(
+        F.count(F.lit(1)).alias("cells"),
         F.count_if(named).alias("period_cells"),
-        F.count_distinct(F.when(~named, F.col("period_label"))).alias("non_date_headers"),
         F.count_if(named & is_missing(F.col("raw_amount"))).alias("blank_cells"),
         F.count_if(named & is_non_numeric(F.col("raw_amount"))).alias("non_numeric_cells"),
-        F.count_distinct(F.when(F.col("subscription_id").isNull(), F.col("row_id"))).alias("bad_subscription_rows"),
-        F.count(F.lit(1)).alias("distinct_cells"),
+        F.max(F.col("subscription_id").isNull()).alias("bad_subscription"),
+        F.max("subscription_id").alias("subscription_id"),
     )
-    rows = cells.where(F.col("subscription_id").isNotNull()).select("source_file", "subscription_id", "row_id").distinct()
-    first = rows.groupBy("source_file", "subscription_id").agg(F.min("row_id").alias("first_row"),
-                                                             F.count(F.lit(1)).alias("n"))
-    repeated = first.groupBy("source_file").agg(F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
-    return (per_cell.join(total, "source_file").join(repeated, "source_file", "left")
-            .select(F.lit(measure).alias("measure"), "source_file", "sheet_rows", "period_cells",
-                    "non_date_headers", "blank_cells", "non_numeric_cells", "bad_subscription_rows",
-                    F.coalesce("repeated_rows", F.lit(0).cast("long")).alias("repeated_rows"),
-                    (F.col("table_rows") - F.col("distinct_cells")).alias("repeated_deliveries")))
+    per_sheet = per_row.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("sheet_rows"),
+        F.sum("period_cells").alias("period_cells"),
+        F.sum("blank_cells").alias("blank_cells"),
+        F.sum("non_numeric_cells").alias("non_numeric_cells"),
+        F.count_if("bad_subscription").alias("bad_subscription_rows"),
+        F.sum("cells").alias("distinct_cells"),
+    )
+    headers = (cells.where(~named).select("source_file", "period_label").distinct()
+               .groupBy("source_file").agg(F.count(F.lit(1)).alias("non_date_headers")))
+    repeated = (per_row.where(F.col("subscription_id").isNotNull())
+                .groupBy("source_file", "subscription_id").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("source_file").agg(F.sum(F.col("n") - 1).alias("repeated_rows")))
+    zero = F.lit(0).cast("long")
+    return (per_sheet.join(total, "source_file").join(headers, "source_file", "left")
+            .join(repeated, "source_file", "left")
+            .select(F.lit(measure).alias("measure"), "source_file", "sheet_rows",
+                    F.col("period_cells").cast("long").alias("period_cells"),
+                    F.coalesce("non_date_headers", zero).alias("non_date_headers"),
+                    F.col("blank_cells").cast("long").alias("blank_cells"),
+                    F.col("non_numeric_cells").cast("long").alias("non_numeric_cells"),
+                    "bad_subscription_rows",
+                    F.coalesce(F.col("repeated_rows").cast("long"), zero).alias("repeated_rows"),
+                    (F.col("table_rows") - F.col("distinct_cells")).cast("long").alias("repeated_deliveries")))
 
 
 def late_bill_arrivals(raw: DataFrame, measure: str, late_days: int = 60) -> DataFrame:
-    """Per month billed: cells, cells that arrived more than ``late_days`` after month end, worst delay."""
-    cells = period_cells(raw.dropDuplicates(["row_id", "period_label"]))
+    """Per month billed: cells, cells that arrived more than ``late_days`` after month end, worst delay.
+
+    Repeated deliveries are dropped on the three columns the report needs, so
+    the shuffle carries no amounts or subscription text.
+    """
+    cells = raw.select("row_id", "period_label", "loaded_at").dropDuplicates(["row_id", "period_label"])
+    cells = cells.join(label_periods(raw), "period_label").where(F.col("period").isNotNull())
     # Wall-clock arithmetic on zone-less timestamps, so daylight saving never shifts a delay.
     month_end = F.add_months(F.col("period"), 1).cast("timestamp_ntz")
     loaded = F.col("loaded_at").cast("timestamp_ntz")

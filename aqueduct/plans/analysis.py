@@ -278,10 +278,11 @@ def non_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
     parts = []
     for measure in MEASURES:
-        raw = m.raw_bills(measure).dropDuplicates(["row_id", "period_label"])
+        # Repeated deliveries are copies, so bad cells are found first and only they are deduplicated.
+        raw = m.raw_bills(measure)
         source = F.lit(f"billed_{measure}").alias("source")
-        amounts = ledger.non_numeric_amounts(raw).select(
-            source, "row_id", F.col("period_label").alias("column"), "raw_value")
+        amounts = (ledger.non_numeric_amounts(raw).dropDuplicates(["row_id", "period_label"])
+                   .select(source, "row_id", F.col("period_label").alias("column"), "raw_value"))
         subs = (raw.where(is_non_numeric(F.col("subscription_number")))
                 .select("row_id", "subscription_number").dropDuplicates(["row_id"])
                 .select(source, "row_id", F.lit("subscription_number").alias("column"),

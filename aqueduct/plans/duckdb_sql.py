@@ -396,3 +396,29 @@ WHERE NOT {_missing('subscription_number')} AND NOT {_numeric('subscription_numb
      for m, t in (("volume", "billed_volume"), ("value", "billed_value"))]
     + [f"""SELECT 'subscription_blocks', row_id, '{c}', {c} FROM subscription_blocks
 WHERE NOT {_missing(c)} AND NOT {_numeric(c)}""" for c in ("subscription_number", "block_number")])
+
+
+def _quality_sql(measure: str, table: str) -> str:
+    cells = f"(SELECT DISTINCT ON (row_id, period_label) * FROM ({cells_sql(table)}))"
+    per_file = f"""
+SELECT source_file, count(DISTINCT row_id) AS sheet_rows, count_if(period IS NOT NULL) AS period_cells,
+       count(DISTINCT CASE WHEN period IS NULL THEN period_label END) AS non_date_headers,
+       count_if(period IS NOT NULL AND {_missing('raw_amount')}) AS blank_cells,
+       count_if(period IS NOT NULL AND NOT {_missing('raw_amount')} AND NOT {_numeric('raw_amount')}) AS non_numeric_cells,
+       count(DISTINCT CASE WHEN subscription_id IS NULL THEN row_id END) AS bad_subscription_rows,
+       count(*) AS distinct_cells
+FROM {cells} GROUP BY source_file"""
+    repeated = f"""
+SELECT source_file, sum(n - 1) AS repeated_rows
+FROM (SELECT source_file, subscription_id, count(DISTINCT row_id) AS n FROM {cells}
+      WHERE subscription_id IS NOT NULL GROUP BY source_file, subscription_id) GROUP BY source_file"""
+    return f"""
+SELECT '{measure}' AS measure, f.source_file, f.sheet_rows, f.period_cells, f.non_date_headers, f.blank_cells,
+       f.non_numeric_cells, f.bad_subscription_rows, CAST(coalesce(r.repeated_rows, 0) AS BIGINT) AS repeated_rows,
+       t.table_rows - f.distinct_cells AS repeated_deliveries
+FROM ({per_file}) f
+JOIN (SELECT source_file, count(*) AS table_rows FROM {table} GROUP BY source_file) t USING (source_file)
+LEFT JOIN ({repeated}) r USING (source_file)"""
+
+
+BILLING_QUALITY_BY_FILE_SQL = f"{_quality_sql('volume', 'billed_volume')} UNION ALL {_quality_sql('value', 'billed_value')}"

@@ -47,6 +47,7 @@ CASES = {
     "survey_quality_by_zone": (analysis.survey_quality_by_zone, R.SURVEY_QUALITY_BY_ZONE_SQL),
     "link_quality_report": (analysis.link_quality_report, R.LINK_QUALITY_REPORT_SQL),
     "non_numeric_cells": (analysis.non_numeric_cells, R.NON_NUMERIC_CELLS_SQL),
+    "billing_quality_by_file": (analysis.billing_quality_by_file, R.BILLING_QUALITY_BY_FILE_SQL),
 }
 
 
