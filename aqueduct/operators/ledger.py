@@ -56,14 +56,15 @@ def parsed_cells(raw: DataFrame) -> DataFrame:
     return cells.join(label_periods(raw), "period_label", "left")
 
 
-def period_cells(raw: DataFrame) -> DataFrame:
-    """Cells whose header names a period."""
-    return parsed_cells(raw).where(F.col("period").isNotNull())
+def period_cells(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Cells whose header names a period (from ``parsed`` when the caller already parsed ``raw``)."""
+    cells = parsed if parsed is not None else parsed_cells(raw)
+    return cells.where(F.col("period").isNotNull())
 
 
-def ledger_candidates(raw: DataFrame) -> DataFrame:
+def ledger_candidates(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Period cells with a usable subscription number: the rows that compete for the ledger."""
-    return period_cells(raw).where(F.col("subscription_id").isNotNull())
+    return period_cells(raw, parsed).where(F.col("subscription_id").isNotNull())
 
 
 def pick_winners(candidates: DataFrame) -> DataFrame:
@@ -79,9 +80,9 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
                  F.min_by("source_file", "row_id").alias("source_file")))
 
 
-def build_ledger(raw: DataFrame) -> DataFrame:
+def build_ledger(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The ledger: ``subscription_id, period, amount, row_id, source_file``."""
-    return pick_winners(ledger_candidates(raw).select(*LEDGER_COLUMNS))
+    return pick_winners(ledger_candidates(raw, parsed).select(*LEDGER_COLUMNS))
 
 
 def as_measure(ledger: DataFrame, measure: str) -> DataFrame:
@@ -114,15 +115,15 @@ def check_period_labels(raw: DataFrame, max_reported: int = 20) -> None:
         raise PeriodLabelConflict(f"period headers collide: {detail}")
 
 
-def non_numeric_amounts(raw: DataFrame) -> DataFrame:
+def non_numeric_amounts(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Period cells whose amount is present but not a number (they count as 0)."""
-    return (period_cells(raw).where(is_non_numeric(F.col("raw_amount")))
+    return (period_cells(raw, parsed).where(is_non_numeric(F.col("raw_amount")))
             .select("row_id", "source_file", "period_label", F.col("raw_amount").alias("raw_value")))
 
 
-def dropped_subscription_cells(raw: DataFrame) -> DataFrame:
+def dropped_subscription_cells(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Period cells dropped because their subscription number is missing or not numeric."""
-    return (period_cells(raw).where(F.col("subscription_id").isNull())
+    return (period_cells(raw, parsed).where(F.col("subscription_id").isNull())
             .select("row_id", "source_file", "period_label", "subscription_number"))
 
 
