@@ -35,8 +35,13 @@ UNICODE_WHITE_SPACE = (
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spacing is kept."""
-    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
+    """Remove leading and trailing Unicode white space; inner spacing is kept.
+
+    Most cells have no edge space, so the set-based trim only runs when the
+    first or last character is white space.
+    """
+    edge = F.substring(c, 1, 1).isin(*UNICODE_WHITE_SPACE) | F.substring(c, -1, 1).isin(*UNICODE_WHITE_SPACE)
+    return F.when(edge, F.btrim(c, F.lit(UNICODE_WHITE_SPACE))).otherwise(c)
 
 
 def is_missing(c: Column) -> Column:
@@ -64,10 +69,14 @@ def parse_amount(c: Column) -> Column:
 def parse_key(c: Column) -> Column:
     """Numeric text truncated toward zero to a long; null for missing or non-numeric text.
 
-    The value goes through a decimal so that long account numbers keep every digit.
+    Text of up to 15 characters holds an integer part below 2**53, which a double
+    represents exactly, so it is truncated through a (fast) double; longer text
+    goes through a decimal so that long account numbers keep every digit.
     """
-    exact = strip_unicode(c).try_cast("decimal(38,6)")
-    return F.when(is_numeric(c), exact.try_cast("long"))
+    s = strip_unicode(c)
+    short = s.try_cast("double").try_cast("long")
+    exact = s.try_cast("decimal(38,6)").try_cast("long")
+    return F.when(is_numeric(c), F.when(F.length(s) <= 15, short).otherwise(exact))
 
 
 def parse_key_or_zero(c: Column) -> Column:
