@@ -37,11 +37,10 @@ UNICODE_WHITE_SPACE = (
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing is kept.
 
-    Most cells have no edge space, so the set-based trim only runs when the
-    first or last character is white space.
+    A plain function call, so the optimizer evaluates it once per row however
+    many tests of the same cell use it.
     """
-    edge = F.substring(c, 1, 1).isin(*UNICODE_WHITE_SPACE) | F.substring(c, -1, 1).isin(*UNICODE_WHITE_SPACE)
-    return F.when(edge, F.btrim(c, F.lit(UNICODE_WHITE_SPACE))).otherwise(c)
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_missing(c: Column) -> Column:
