@@ -16,7 +16,7 @@ unless adaptive execution finds one side small enough to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqueduct.functions.numeric import pct_or_zero, rnd
@@ -204,3 +204,29 @@ def network_billing_gap(volume: DataFrame, consumption: DataFrame) -> DataFrame:
             .join(consumption.select("month", "consumption_m3"), "month")
             .select("period", "billed_m3", "consumption_m3",
                     pct_or_zero(F.col("billed_m3"), F.col("consumption_m3"), 1).alias("pct_billed")))
+
+
+def month_number(period: Column) -> Column:
+    """Months since year 0, so that calendar months one apart differ by exactly 1."""
+    return F.year(period) * 12 + F.month(period)
+
+
+def loss_trend(losses: DataFrame, level: str, months: int = 3) -> DataFrame:
+    """Each area's loss beside the previous calendar month's and a trailing mean over ``months`` months.
+
+    The window is partitioned by area and ranges over calendar months, not
+    rows: a month with no row leaves ``previous_loss`` null and shortens the
+    trailing mean instead of pulling in an older month.  It runs over one row
+    per area and month, which the loss job has already aggregated, so no
+    window partition grows with the number of bills.
+    """
+    by_month = Window.partitionBy(level).orderBy("month_number")
+    rows = losses.select(level, "period", "loss", month_number(F.col("period")).alias("month_number"))
+    previous = F.max("loss").over(by_month.rangeBetween(-1, -1))
+    return rows.select(
+        level, "period", "loss",
+        previous.alias("previous_loss"),
+        (F.col("loss") - previous).alias("loss_change"),
+        F.avg("loss").over(by_month.rangeBetween(-(months - 1), 0)).alias("trailing_mean_loss"),
+        F.count(F.lit(1)).over(by_month.rangeBetween(-(months - 1), 0)).alias("trailing_months"),
+    )

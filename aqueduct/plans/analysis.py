@@ -376,6 +376,16 @@ def dma_loss_ranking(spark: SparkSession, folder: str, start: str | None = None,
     )
 
 
+def zone_loss_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and month: the loss, its change from the previous month and a three-month trailing mean."""
+    return billing.loss_trend(model(spark, folder).losses("zone"), "zone")
+
+
+def dma_loss_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dma and month: the loss, its change from the previous month and a three-month trailing mean."""
+    return billing.loss_trend(model(spark, folder).losses("dma"), "dma")
+
+
 def zone_demand_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's modelled monthly demand as a share of the whole surveyed network's consumption.
 
