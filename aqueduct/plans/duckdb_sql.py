@@ -422,3 +422,19 @@ LEFT JOIN ({repeated}) r USING (source_file)"""
 
 
 BILLING_QUALITY_BY_FILE_SQL = f"{_quality_sql('volume', 'billed_volume')} UNION ALL {_quality_sql('value', 'billed_value')}"
+
+
+def loss_trend_sql(level: str, months: int = 3) -> str:
+    """Each area's loss with the previous calendar month's loss and a trailing mean over ``months`` months."""
+    frame = f"PARTITION BY {level} ORDER BY month_number RANGE BETWEEN"
+    return f"""
+SELECT {level}, period, loss,
+       max(loss) OVER ({frame} 1 PRECEDING AND 1 PRECEDING) AS previous_loss,
+       loss - max(loss) OVER ({frame} 1 PRECEDING AND 1 PRECEDING) AS loss_change,
+       avg(loss) OVER ({frame} {months - 1} PRECEDING AND CURRENT ROW) AS trailing_mean_loss,
+       count(*) OVER ({frame} {months - 1} PRECEDING AND CURRENT ROW) AS trailing_months
+FROM (SELECT {level}, period, loss, year(period) * 12 + month(period) AS month_number FROM ({losses_sql(level)}))"""
+
+
+ZONE_LOSS_TREND_SQL = loss_trend_sql("zone")
+DMA_LOSS_TREND_SQL = loss_trend_sql("dma")

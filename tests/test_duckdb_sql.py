@@ -48,6 +48,8 @@ CASES = {
     "link_quality_report": (analysis.link_quality_report, R.LINK_QUALITY_REPORT_SQL),
     "non_numeric_cells": (analysis.non_numeric_cells, R.NON_NUMERIC_CELLS_SQL),
     "billing_quality_by_file": (analysis.billing_quality_by_file, R.BILLING_QUALITY_BY_FILE_SQL),
+    "zone_loss_trend": (analysis.zone_loss_trend, R.ZONE_LOSS_TREND_SQL),
+    "dma_loss_trend": (analysis.dma_loss_trend, R.DMA_LOSS_TREND_SQL),
 }
 
 
