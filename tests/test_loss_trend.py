@@ -4,6 +4,8 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from aqueduct.operators import billing
 from aqueduct.plans import analysis
@@ -68,3 +70,17 @@ def test_trend_keeps_every_loss_row(spark, odd):
     trend = analysis.zone_loss_trend(spark, odd)
     assert trend.count() == losses.count()
     assert trend.select("zone", "period").distinct().count() == trend.count()
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(
+    st.tuples(st.integers(1, 3), st.integers(0, 27)),
+    st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)),
+    max_size=40,
+))
+def test_random_tables_match_brute_force(spark, table):
+    # Random losses over up to three areas and 28 months, with holes and nulls.
+    rows = [(area, dt.date(2022 + n // 12, n % 12 + 1, 1), loss) for (area, n), loss in table.items()]
+    losses = spark.createDataFrame(rows, "zone long, period date, loss double").repartition(3)
+    got = billing.loss_trend(losses, "zone").toPandas()
+    assert_matches(got, brute_force_trend(pd.DataFrame(rows, columns=["zone", "period", "loss"]), "zone"), "zone")
