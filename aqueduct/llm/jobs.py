@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, packing, url_reputation
+from aqueduct.llm import bitpacking, decontamination, packing, url_reputation
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
 
@@ -52,3 +52,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = storage.run_folder(spark, "token-ids")
     bitpacking.write_ids(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end=0)
     return bitpacking.read_ids(spark, files, with_ids=False).drop("ids").withColumnRenamed("doc", "doc_id")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every passage of ten or more benchmark words in all documents, and the items they come from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_matches(docs, table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: F.coalesce(m["item"], F.lit("")))))
+    return found.select("doc_id", "n_words", decontamination.hit_words(F.col("matches")).alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.size("matches") > 0).alias("contaminated"), "matches")
