@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqueduct.llm import bitpacking, decontamination, packing, url_reputation
+from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
 
@@ -62,3 +63,11 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", decontamination.hit_words(F.col("matches")).alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents; counts and digest are of the pattern matches, ``spans`` has all."""
+    found = pii.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [pii.count_of(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.as_text(F.col("base_spans")), 256).alias("base_sha256"),
+                        pii.as_text(F.col("spans")).alias("spans"))
