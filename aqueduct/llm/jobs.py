@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, decontamination, packing, url_reputation
+from aqueduct.llm import bitpacking, decontamination, packing, quality, url_reputation
 from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
@@ -71,3 +71,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [pii.count_of(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.as_text(F.col("base_spans")), 256).alias("base_sha256"),
                         pii.as_text(F.col("spans")).alias("spans"))
+
+
+def held_out(id_column: str, parts: int, part: int) -> Column:
+    """Whether a row belongs to the part of the table that training never sees."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % parts == part, F.lit(False))
+
+
+GOOD_ENOUGH = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model that a fifth of the labels is kept from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit(docs, table(spark, folder, "labels").where(~held_out("doc_id", 5, 0)))
+    return quality.score_documents(docs, model).select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
