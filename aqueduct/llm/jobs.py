@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, decontamination, packing, quality, url_reputation
+from aqueduct.llm import bitpacking, decontamination, neighbours, packing, quality, url_reputation
 from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
@@ -87,3 +87,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, table(spark, folder, "labels").where(~held_out("doc_id", 5, 0)))
     return quality.score_documents(docs, model).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Search all embeddings for the five nearest of every fiftieth."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
