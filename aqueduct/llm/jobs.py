@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, decontamination, neighbours, packing, quality, url_reputation
+from aqueduct.llm import bitpacking, decontamination, language_model, neighbours, packing, quality, url_reputation
 from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
@@ -92,3 +92,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Search all embeddings for the five nearest of every fiftieth."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model that a seventh of them is kept from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, ~held_out("doc_id", 7, 2)).withColumn("held_out", held_out("doc_id", 7, 2))
