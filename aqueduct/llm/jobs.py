@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, decontamination, language_model, neighbours, packing, quality, url_reputation
+from aqueduct.llm import bitpacking, decontamination, jaccard, language_model, licences, neighbours, packing, quality, url_reputation
 from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
@@ -98,3 +98,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model that a seventh of them is kept from."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_texts(docs, ~held_out("doc_id", 7, 2)).withColumn("held_out", held_out("doc_id", 7, 2))
+
+
+def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every paragraph of all documents that states a licence, with its family."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licences.find_licences(docs, licences.fit(docs))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Link documents that share nine tenths of their three-word shingles, and name each one's component."""
+    return jaccard.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
