@@ -61,7 +61,7 @@ def words_of(text: Column) -> Column:
 def with_features(paragraphs: DataFrame) -> DataFrame:
     """Add ``pairs``, the word pairs of ``paragraph``, and the hashed ``features``."""
     words = NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs.withColumn("words", words_of(F.col("paragraph"))))
-    return (HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features")
+    return (HashingTF(numFeatures=1 << 12, binary=True, inputCol="terms", outputCol="features")
             .transform(words.withColumn("terms", F.concat("words", "pairs"))).drop("words", "terms"))
 
 
@@ -94,7 +94,7 @@ def fit(docs: DataFrame, most_background: int = 200, id_column: str = "doc_id",
     ordinary = background.where(~F.col("paragraph").rlike(LICENCE_WORDS)).select(F.lit(0).alias("label"), "paragraph")
     notices = spark.createDataFrame(rows, "label int, paragraph string")
     training = with_features(notices.withColumn("weight", F.lit(20.0)).unionByName(ordinary.withColumn("weight", F.lit(1.0))).coalesce(1))
-    classifier = LogisticRegression(regParam=0.001, maxIter=40, family="multinomial", weightCol="weight").fit(training.select("features", "label", "weight"))
+    classifier = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, family="multinomial", weightCol="weight").fit(training.select("features", "label", "weight"))
     # How sure the classifier still is of notices that lack every fifth word.
     shortened = spark.createDataFrame(known, "label int, whole string").select(
         "label", F.array_join(F.filter(F.split("whole", " "), lambda w, k: k % 5 != 4), " ").alias("paragraph"))
