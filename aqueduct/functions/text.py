@@ -65,17 +65,29 @@ def parse_amount(c: Column) -> Column:
     return F.when(is_numeric(c), value).otherwise(F.lit(0.0))
 
 
+def _scaled_digits(s: Column) -> tuple[Column, Column]:
+    """Of numeric text with an exponent: its digits without the point, and how many of them lie before the moved point."""
+    mantissa = F.split(F.regexp_replace(s, "[+-]?([0-9.]+)[eE].*", "$1"), r"\.")
+    whole, fraction = F.get(mantissa, F.lit(0)), F.coalesce(F.get(mantissa, F.lit(1)), F.lit(""))
+    return F.concat(whole, fraction), F.length(whole) + F.regexp_extract(s, "[eE](.*)$", 1).try_cast("long")
+
+
 def parse_key(c: Column) -> Column:
-    """Numeric text truncated toward zero to a long; null for missing or non-numeric text.
+    """Numeric text truncated toward zero to a long; null for missing or non-numeric text, and beyond a long's range.
 
-    Text of up to 15 characters holds an integer part below 2**53, which a double
-    represents exactly, so it is truncated through a (fast) double; longer text
-    goes through a decimal so that long account numbers keep every digit.
+    The digits before the point are taken as they stand, so a key of any length keeps
+    all of them and is never rounded.
     """
     s = strip_unicode(c)
-    short = s.try_cast("double").try_cast("long")
-    exact = s.try_cast("decimal(38,6)").try_cast("long")
-    return F.when(is_numeric(c), F.when(F.length(s) <= 15, short).otherwise(exact))
+    whole = F.substring_index(s, ".", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
+    digits, before = _scaled_digits(s)
+    significant = F.ltrim(digits, F.lit("0"))
+    before = before - F.length(digits) + F.length(significant)  # as leading zeros went
+    kept = F.rpad(significant, before.cast("int"), "0")  # cuts or fills
+    scaled = (F.when((significant == "") | (before <= 0), F.lit(0).cast("long"))
+              .when(before <= 19, F.concat(F.when(s.startswith("-"), "-").otherwise(""), kept).try_cast("long")))
+    return F.when(is_numeric(c), F.when(F.lower(s).contains("e"), scaled).otherwise(plain))
 
 
 def parse_key_or_zero(c: Column) -> Column:
@@ -84,6 +96,10 @@ def parse_key_or_zero(c: Column) -> Column:
 
 
 def is_fractional(c: Column) -> Column:
-    """True when numeric text has a non-zero fractional part, such as ``12.7``."""
-    exact = strip_unicode(c).try_cast("decimal(38,6)")
-    return is_numeric(c) & (exact != exact.try_cast("long").cast("decimal(38,6)"))
+    """True when numeric text has a non-zero fractional part, such as ``12.7``, however small."""
+    s = strip_unicode(c)
+    digits, before = _scaled_digits(s)
+    significant = F.ltrim(digits, F.lit("0"))
+    before = before - F.length(digits) + F.length(significant)
+    scaled = (significant != "") & (before < F.length(F.rtrim(significant, F.lit("0"))))
+    return is_numeric(c) & F.when(F.lower(s).contains("e"), scaled).otherwise(s.rlike(r"\.[0-9]*[1-9]"))

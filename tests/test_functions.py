@@ -73,3 +73,14 @@ def test_percentages_are_zero_when_the_whole_is_zero(spark):
     df = spark.createDataFrame([(5.0, 0.0), (1.0, 3.0)], "p double, w double")
     got = [r[0] for r in df.select(numeric.pct_or_zero(F.col("p"), F.col("w"), 1)).collect()]
     assert got == [0.0, 33.3]
+
+
+def test_keys_of_any_length_are_truncated_exactly(spark):
+    cells = {
+        "12.9999999999999999": (12, True), "12.0000001": (12, True), "-12.7": (-12, True), ".7": (0, True), "-.5": (0, True), "+8.": (8, False),
+        "1234567890123456789.99": (1234567890123456789, True), "99999999999999999999": (None, False), "1.25e1": (12, True), "1.20e1": (12, False),
+        "125e-1": (12, True), "-0.0125E3": (-12, True), "1e18": (10**18, False), "1e999999999": (None, False), "0e5": (0, False), "5e-999": (0, True), "x": (None, False),
+    }
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    found = {r.cell: (r.key, r.part) for r in df.select("cell", text.parse_key(F.col("cell")).alias("key"), text.is_fractional(F.col("cell")).alias("part")).collect()}
+    assert found == cells
