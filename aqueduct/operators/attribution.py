@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqueduct.operators.billing import area_sums, block_totals, linked_block_sums
+from aqueduct.operators.billing import area_sums, block_totals, linked_block_sums, subscription_owners
 
 REASONS = ("no_link", "no_building", "no_zone")
 
 
 def with_attribution(ledger: DataFrame, links: DataFrame, assignment: DataFrame, amount: str) -> DataFrame:
     """Each ledger row with its block, its block's zone and why it reaches no zone (null if it does)."""
-    owners = assignment.select("block_id", "zone", F.lit(True).alias("has_building"))
+    owners = subscription_owners(links, assignment).drop("dma").withColumn("linked", F.lit(True))
     rows = (ledger.select("subscription_id", "period", F.col(amount).alias("amount"))
-            .join(links.select("subscription_id", "block_id", F.lit(True).alias("linked")), "subscription_id", "left")
-            .join(owners, "block_id", "left"))
+            .join(owners, "subscription_id", "left"))
     reason = (F.when(F.col("linked").isNull(), F.lit("no_link"))
               .when(F.col("has_building").isNull(), F.lit("no_building"))
               .when(F.col("zone").isNull(), F.lit("no_zone")))
@@ -62,8 +61,7 @@ def subscription_history(volume: DataFrame, value: DataFrame, links: DataFrame,
     """Per subscription and month: both measures side by side with block, zone and dma."""
     both = (volume.select("subscription_id", "period", "volume")
             .join(value.select("subscription_id", "period", "value"), ["subscription_id", "period"], "full"))
-    return (both.join(links.select("subscription_id", "block_id"), "subscription_id", "left")
-            .join(assignment.select("block_id", "zone", "dma"), "block_id", "left")
+    return (both.join(subscription_owners(links, assignment), "subscription_id", "left")
             .select("subscription_id", "period", "volume", "value", "block_id", "zone", "dma"))
 
 

@@ -6,12 +6,12 @@ first valid building (smallest ``row_id``).  Bills with no link, whose block
 has no valid building, or whose first building has no area, reach no area;
 :func:`unattributed_bills` accounts for them.
 
-Plan shape: the ledger (one row per subscription and month) joins the links
-(one row per subscription), is summed to blocks with a partial aggregate,
-joins the block assignment (one row per block) and is summed to areas.  No
-step joins buildings to subscriptions, so nothing fans out; every join has a
-side that is unique on its key, and both sides are shuffled on that key
-unless adaptive execution finds one side small enough to broadcast.
+Plan shape: the links (one row per subscription) join the block assignment
+(one row per block), which gives every subscription its owner.  The ledger
+(one row per subscription and month) joins these owners once and is summed to
+areas with a partial aggregate; it is never shuffled by block, where unlinked
+rows and the placeholder block would pile up.  No step joins buildings to
+subscriptions, so nothing fans out.
 """
 
 from __future__ import annotations
@@ -54,22 +54,37 @@ def ledger_periods(*ledgers: DataFrame) -> Column:
 # Amounts are summed as decimals: the sum is then exact and independent of the order
 # in which partitions combine, so rounding a total that lies on .5 is reproducible.
 EXACT = "decimal(38,10)"
+# From here on doubles have no fraction. Such amounts could overflow a decimal sum.
+WHOLE_DOUBLES = float(2**53)
 
 
 def exact_sum(c: str) -> Column:
-    return F.sum(F.col(c).cast(EXACT))
+    """Sum of amounts as a double, rounded once.
+
+    Amounts of 2**53 and more are added as doubles, so no numeric text stops a job; one beyond
+    a double's range is infinite, and so is its total.
+    """
+    ordinary = F.abs(F.col(c)) < WHOLE_DOUBLES
+    exact = F.sum(F.when(ordinary, F.col(c)).cast(EXACT)).cast("double")
+    extreme = F.sum(F.when(~ordinary, F.col(c)))
+    return F.coalesce(exact + extreme, exact, extreme)
 
 
-def linked_block_sums(ledger: DataFrame, links: DataFrame, amount: str, exact: bool = False) -> DataFrame:
-    """Ledger amounts summed per (block_id, period) over linked subscriptions; unlinked rows drop out.
+def subscription_owners(links: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Per linked subscription: its block and the zone and dma that block is billed to.
 
-    With ``exact`` the sums stay decimals for further exact summation.
+    ``has_building`` is null where the block has no valid building.
     """
-    sums = (ledger.select("subscription_id", "period", amount)
+    owners = assignment.select("block_id", "zone", "dma", F.lit(True).alias("has_building"))
+    return links.select("subscription_id", "block_id").join(owners, "block_id", "left")
+
+
+def linked_block_sums(ledger: DataFrame, links: DataFrame, amount: str) -> DataFrame:
+    """Ledger amounts summed per (block_id, period) over linked subscriptions; unlinked rows drop out."""
+    return (ledger.select("subscription_id", "period", amount)
             .join(links.select("subscription_id", "block_id"), "subscription_id")
             .groupBy("block_id", "period")
             .agg(exact_sum(amount).alias(amount)))
-    return sums if exact else sums.withColumn(amount, F.col(amount).cast("double"))
 
 
 def block_totals(links: DataFrame, volume: DataFrame, value: DataFrame) -> DataFrame:
@@ -90,11 +105,11 @@ def block_totals(links: DataFrame, volume: DataFrame, value: DataFrame) -> DataF
 
 def area_sums(ledger: DataFrame, links: DataFrame, assignment: DataFrame, level: str, amount: str) -> DataFrame:
     """Unrounded ledger amounts per (area, period) for blocks whose first building has an area."""
-    blocks = linked_block_sums(ledger, links, amount, exact=True)
-    owners = assignment.where(F.col(level).isNotNull()).select("block_id", level)
-    return (blocks.join(owners, "block_id")
+    owners = subscription_owners(links, assignment).where(F.col(level).isNotNull())
+    return (ledger.select("subscription_id", "period", amount)
+            .join(owners.select("subscription_id", level), "subscription_id")
             .groupBy(level, "period")
-            .agg(F.sum(amount).cast("double").alias(amount)))
+            .agg(exact_sum(amount).alias(amount)))
 
 
 def area_period_grid(summary: DataFrame, level: str, ledger: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
@@ -199,7 +214,7 @@ def pct_billed_by_year(volume_billing_rows: DataFrame, level: str) -> DataFrame:
 
 def network_billing_gap(volume: DataFrame, consumption: DataFrame) -> DataFrame:
     """All billed volume per month, linked or not, against the whole population's consumption."""
-    billed = volume.groupBy("period").agg(rnd(exact_sum("volume").cast("double"), 0).alias("billed_m3"))
+    billed = volume.groupBy("period").agg(rnd(exact_sum("volume"), 0).alias("billed_m3"))
     return (billed.withColumn("month", F.month("period"))
             .join(consumption.select("month", "consumption_m3"), "month")
             .select("period", "billed_m3", "consumption_m3",

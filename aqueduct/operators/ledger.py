@@ -26,27 +26,31 @@ from aqueduct.functions.text import is_missing, is_non_numeric, parse_amount, pa
 
 LEDGER_COLUMNS = ("subscription_id", "period", "amount", "row_id", "source_file")
 
+#: Up to so many distinct month headers are sent to every task; more are joined like any other table.
+BROADCAST_HEADERS = 10_000
+
 
 class PeriodLabelConflict(ValueError):
     """Two headers of one sheet name the same month, so its cells cannot be told apart."""
 
 
 def label_periods(raw: DataFrame) -> DataFrame:
-    """Each distinct header text with the period it names (null when it names none).
+    """Each distinct header text that names a period, with that period.
 
-    Headers repeat on every cell of their column, so parsing runs once per
-    distinct text rather than once per cell.
+    Headers repeat on every cell of their column, so a first job reads that
+    column alone and parses each distinct text once.  The few dozen found are
+    broadcast: the cells, a few values of which fill the whole table, are
+    never shuffled by header.
     """
-    return periods.label_periods(raw.select("period_label").distinct())
+    named = periods.label_periods(raw.select("period_label").distinct()).where(F.col("period").isNotNull())
+    found = named.limit(BROADCAST_HEADERS + 1).collect()
+    if len(found) > BROADCAST_HEADERS:
+        return named
+    return F.broadcast(raw.sparkSession.createDataFrame(found, "period_label string, period date"))
 
 
 def parsed_cells(raw: DataFrame) -> DataFrame:
-    """Raw cells with ``period``, ``subscription_id`` and parsed ``amount`` alongside the raw text.
-
-    The header dimension is joined back on the label text; it holds one row per
-    distinct header, so adaptive execution broadcasts it once its size is known
-    and the cells are never shuffled for it.
-    """
+    """Raw cells with ``period``, ``subscription_id`` and parsed ``amount`` alongside the raw text."""
     cells = raw.select(
         "row_id", "source_file", "subscription_number", "period_label", F.col("amount").alias("raw_amount"),
         "loaded_at",
@@ -100,31 +104,35 @@ def label_conflicts(raw: DataFrame) -> DataFrame:
             .where(F.col("labels") > 1))
 
 
-def check_period_labels(raw: DataFrame, max_reported: int = 20) -> None:
+def check_period_labels(raw: DataFrame, max_named: int = 20) -> None:
     """Raise :class:`PeriodLabelConflict` naming the sheet and labels when a month is headed twice.
 
-    Only the distinct (sheet, header) pairs are aggregated, and only conflicts
-    (normally none) reach the driver.
+    Only the distinct (sheet, header) pairs are aggregated.  The error counts all
+    conflicts and names the first ``max_named``; :func:`label_conflicts` lists them all.
     """
-    conflicts = label_conflicts(raw).take(max_reported)
-    if conflicts:
+    conflicts = label_conflicts(raw)
+    first = conflicts.orderBy("source_file", "period").take(max_named)
+    if first:
         detail = "; ".join(
             f"{r['source_file']}: {' and '.join(repr(x) for x in r['period_labels'])} both name {r['period']}"
-            for r in conflicts
+            for r in first
         )
-        raise PeriodLabelConflict(f"period headers collide: {detail}")
+        total = len(first) if len(first) < max_named else conflicts.count()
+        raise PeriodLabelConflict(f"period headers collide in {total} sheet months, such as {detail}")
 
 
 def non_numeric_amounts(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Period cells whose amount is present but not a number (they count as 0)."""
+    """Period cells whose amount is present but not a number (they count as 0), repeated deliveries once."""
     return (period_cells(raw, parsed).where(is_non_numeric(F.col("raw_amount")))
-            .select("row_id", "source_file", "period_label", F.col("raw_amount").alias("raw_value")))
+            .select("row_id", "source_file", "period_label", F.col("raw_amount").alias("raw_value"))
+            .dropDuplicates(["row_id", "period_label"]))
 
 
 def dropped_subscription_cells(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Period cells dropped because their subscription number is missing or not numeric."""
+    """Period cells dropped because their subscription number is missing or not numeric, repeated deliveries once."""
     return (period_cells(raw, parsed).where(F.col("subscription_id").isNull())
-            .select("row_id", "source_file", "period_label", "subscription_number"))
+            .select("row_id", "source_file", "period_label", "subscription_number")
+            .dropDuplicates(["row_id", "period_label"]))
 
 
 def discarded_cells(raw: DataFrame) -> DataFrame:

@@ -25,9 +25,14 @@ MAP_USER_TYPES = (ALL_USERS, LEGAL, ILLEGAL, NON_USER)
 def plain_decimal(c: Column) -> Column:
     """A double as its shortest round-trip decimal text, never in exponent form (0 as ``0.0``)."""
     text = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    sign, first = F.regexp_extract(text, "^-?", 0), F.regexp_extract(text, "^-?([0-9])", 1)
+    digits = F.concat(first, F.rtrim(F.regexp_extract(text, r"\.([0-9]+)E", 1), F.lit("0")))
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(text)
 
 
 def building_points(valid: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.operators import approx, attribution, billing, demand, ledger, links, population, spatial, survey
+from aqueduct.operators import approx, attribution, billing, demand, inspection, ledger, links, population, spatial, survey
 from aqueduct.functions.numeric import pct_or_zero
 from aqueduct.params import DEFAULTS, Assumptions
 from aqueduct.plans.model import WaterModel
@@ -163,20 +163,40 @@ def network_billing_gap(spark: SparkSession, folder: str) -> DataFrame:
     return billing.network_billing_gap(m.volume, demand.network_consumption(m.valid))
 
 
-def comparison_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-form data of the three zone charts: demand vs billed, expected vs billed, loss vs total."""
-    m = model(spark, folder)
-    vb, cl = m.volume_billing("zone"), m.losses("zone")
+def area_series(m: WaterModel, level: str, areas: tuple[int, ...] | None = None, start: str | None = None,
+                end: str | None = None) -> DataFrame:
+    """Long-form data of the three area charts: demand vs billed, expected vs billed, loss vs total.
+
+    ``areas`` and the inclusive range of months narrow the series of areas; ``total_loss``
+    (null area) is narrowed by the range alone.
+    """
+    losses = m.losses(level)
 
     def series(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-        return df.select("zone", "period", F.explode(F.array(*[
+        chosen = df if areas is None else df.where(F.col(level).isin(*areas))
+        return chosen.select(F.col(level).alias("area"), "period", F.explode(F.array(*[
             F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value")) for c in cols
-        ])).alias("s")).select("s.series", "zone", "period", "s.value")
+        ])).alias("s")).select("s.series", "area", "period", "s.value")
+
+    totals = billing.total_losses(losses, level).select(
+        F.lit("total_loss").alias("series"), F.lit(None).cast("long").alias("area"), "period", F.col("total_loss").alias("value"))
+    return billing.in_periods(_union([series(m.volume_billing(level), ("demand_m3", "billed_m3")),
+                                      series(losses, ("expected_value", "billed_value", "loss")), totals]), start, end)
+
+
+def comparison_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart data of every zone and month under the default assumptions."""
+    return area_series(model(spark, folder), "zone").withColumnRenamed("area", "zone")
+
+
+CHOSEN_ASSUMPTIONS = Assumptions(floors=2.0, people=5.0, litres=170, variation=0.5, price=5.0)
+
 
-    totals = m.total_losses("zone").select(F.lit("total_loss").alias("series"), F.lit(None).cast("long").alias("zone"),
-                                           "period", F.col("total_loss").alias("value"))
-    return _union([series(vb, ("demand_m3", "billed_m3")),
-                   series(cl, ("expected_value", "billed_value", "loss")), totals])
+def chosen_area_series(spark: SparkSession, folder: str, level: str = "dma", areas: tuple[int, ...] | None = (1, 2, 3, 6, 7),
+                       start: str | None = "2023-10-01", end: str | None = "2024-03-01",
+                       a: Assumptions = CHOSEN_ASSUMPTIONS) -> DataFrame:
+    """Chart data for a user's own level, areas, range of months and assumptions."""
+    return area_series(model(spark, folder, a), level, areas, start, end)
 
 
 # Column labels of the wide period report, by measure.
@@ -278,10 +298,9 @@ def non_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
     parts = []
     for measure in MEASURES:
-        # Repeated deliveries are copies, so bad cells are found first and only they are deduplicated.
         raw = m.raw_bills(measure)
         source = F.lit(f"billed_{measure}").alias("source")
-        amounts = (ledger.non_numeric_amounts(raw).dropDuplicates(["row_id", "period_label"])
+        amounts = (ledger.non_numeric_amounts(raw)
                    .select(source, "row_id", F.col("period_label").alias("column"), "raw_value"))
         subs = (raw.where(is_non_numeric(F.col("subscription_number")))
                 .select("row_id", "subscription_number").dropDuplicates(["row_id"])
@@ -397,3 +416,23 @@ def zone_demand_share(spark: SparkSession, folder: str) -> DataFrame:
     return (m.demand("zone").join(consumption, "month")
             .select("zone", "month", "demand_m3", "consumption_m3",
                     pct_or_zero(F.col("demand_m3"), F.col("consumption_m3"), 1).alias("share_pct")))
+
+
+# --- inspections --------------------------------------------------------------------------------
+
+def block_connection_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block's buildings beside its subscriptions: buildings without an account, accounts without a building."""
+    m = model(spark, folder)
+    return inspection.block_connection_gaps(m.valid, m.links, m.volume)
+
+
+def stopped_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions that were billed for water and then fell silent for three months or more."""
+    m = model(spark, folder)
+    return inspection.stopped_meters(m.volume, m.links, m.assignment)
+
+
+def block_billing_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks billed less than half their zone's median volume per resident."""
+    m = model(spark, folder)
+    return inspection.block_billing_shortfall(m.assignment, m.links, m.volume)

@@ -9,7 +9,6 @@ month can be re-ingested or read on its own.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aqueduct.operators import demand, ledger, links, population, survey
@@ -57,16 +56,12 @@ def ingest_bills(spark: SparkSession, raw: DataFrame, measure: str, out: str) ->
     anything when one sheet heads two columns with the same month.
     """
     ledger.check_period_labels(raw)
-    # Three outputs come from the same parsed cells: parse once and keep them for the
-    # duration of the job (spilling to disk as needed; lost blocks are recomputed).
-    parsed = ledger.parsed_cells(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(ledger.non_numeric_amounts(raw, parsed), f"{out}/{measure}_non_numeric_amounts")
-        write_table(ledger.dropped_subscription_cells(raw, parsed), f"{out}/{measure}_dropped_subscription_cells")
-        path = f"{out}/{measure}_ledger"
-        write_ledger(ledger.as_measure(ledger.build_ledger(raw, parsed), measure), path, measure)
-    finally:
-        parsed.unpersist()
+    # Nothing is cached: each output scans only the columns that it needs.
+    parsed = ledger.parsed_cells(raw)
+    write_table(ledger.non_numeric_amounts(raw, parsed), f"{out}/{measure}_non_numeric_amounts")
+    write_table(ledger.dropped_subscription_cells(raw, parsed), f"{out}/{measure}_dropped_subscription_cells")
+    path = f"{out}/{measure}_ledger"
+    write_ledger(ledger.as_measure(ledger.build_ledger(raw, parsed), measure), path, measure)
     return read_ledger(spark, path, measure)
 
 

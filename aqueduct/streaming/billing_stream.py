@@ -58,15 +58,13 @@ class LedgerSink:
         self.after_upsert = after_upsert
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = cells.parsed_cells(batch).persist()
-        try:
-            write_table(cells.non_numeric_amounts(batch, parsed), f"{self.reports_path}/batch_id={batch_id}")
-            winners = cells.as_measure(cells.build_ledger(batch, parsed), self.measure)
-            upsert_ledger(self.spark, self.ledger_path, winners, self.measure)
-            if self.after_upsert is not None:
-                self.after_upsert(winners.select("period").distinct(), batch_id)
-        finally:
-            parsed.unpersist()
+        cells.check_period_labels(batch)
+        parsed = cells.parsed_cells(batch)
+        write_table(cells.non_numeric_amounts(batch, parsed), f"{self.reports_path}/batch_id={batch_id}")
+        winners = cells.as_measure(cells.build_ledger(batch, parsed), self.measure)
+        upsert_ledger(self.spark, self.ledger_path, winners, self.measure)
+        if self.after_upsert is not None:
+            self.after_upsert(winners.select("period").distinct(), batch_id)
 
 
 def start_ledger_stream(spark: SparkSession, landing: str, measure: str, ledger_path: str, reports_path: str,
