@@ -25,8 +25,9 @@ def ledger_columns(measure: str) -> list[str]:
 
 
 def read_ledger(spark: SparkSession, path: str, measure: str) -> DataFrame:
-    """A ledger written by :func:`write_ledger`, with its columns in ledger order."""
-    return spark.read.parquet(path).select(*ledger_columns(measure))
+    """A ledger written by :func:`write_ledger`, with its columns in ledger order; it may hold no rows yet."""
+    schema = f"subscription_id long, {measure} double, row_id long, source_file string, period date"
+    return spark.read.schema(schema).parquet(path).select(*ledger_columns(measure))
 
 
 def write_ledger(ledger_df: DataFrame, path: str, measure: str) -> str:

@@ -63,6 +63,7 @@ def merge_delivery(spark: SparkSession, path: str, delivery: DataFrame, measure:
 
     Returns the delivery's non-numeric amount cells, which the caller reports.
     """
+    cells.check_period_labels(delivery)
     winners = cells.as_measure(cells.build_ledger(delivery), measure)
     upsert_ledger(spark, path, winners, measure)
     return cells.non_numeric_amounts(delivery)
@@ -74,6 +75,7 @@ def backfill_periods(spark: SparkSession, path: str, raw: DataFrame, measure: st
 
     Running it again with the same inputs leaves the table unchanged.
     """
+    cells.check_period_labels(raw)
     fresh = cells.as_measure(cells.build_ledger(raw), measure)
     in_range = fresh.where(F.col("period").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     replace_periods(spark, path, in_range, measure)
