@@ -7,8 +7,8 @@ predicts the class of each word from the two before it: each context word's vect
 mapped by its position's matrix, and the sum is compared with the vectors of all classes.
 
 It is trained by noise-contrastive estimation in numpy.  Each task starts from the unigram
-model and learns from a fixed share of its own batches, so what is learned from grows with
-the input; the weights are then averaged by the number of words seen.
+model and learns from all of its texts; the weights are then averaged by the number of
+words seen.
 
 As the context words' parts add up, all normalising sums come from one product of two
 matrices, and every token's exact log-probability is read off tables.
@@ -35,7 +35,7 @@ from aqueduct.plans import storage
 END = np.uint64(0x1234567)
 CLASSES, SHARED_CLASSES, WIDTH = 1024, 24, 24
 HEAD_WORDS = 200_000
-NOISE, BATCH, EVERY = 64, 4096, 8
+NOISE, BATCH = 64, 4096
 
 
 def tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +151,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Learn in every task from its own texts and average the weights."""
+    """Learn in every task from all of its own texts and average the weights."""
     known = texts.sparkSession.sparkContext.broadcast(vocabulary)  # HEAD_WORDS entries at most
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +160,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
         state = [np.zeros_like(v) for v in (model.context, model.maps, model.target, model.bias)]
         end, rng, seen = int(words.classes_of(words.find(np.array([END])))[0]), np.random.default_rng(3), 0
         for batch in batches:
-            for k in range(0, len(batch), 100 * EVERY):  # a fixed share of the texts, spread over the batch
+            for k in range(0, len(batch), 100):
                 hashes, begins = tokens(batch["text"].iloc[k:k + 100].tolist())
                 classes = words.classes_of(words.find(hashes))
                 before, last = contexts(classes, begins, end)

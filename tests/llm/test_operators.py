@@ -192,6 +192,12 @@ def test_language_model_is_normalised_and_counts_are_exact(spark, monkeypatch):
         assert r.score < 0
 
 
+def test_language_model_learns_from_texts_at_every_place(spark):
+    texts = ["red green" if k % 800 < 100 else "up down over under" for k in range(8000)]
+    rows = language_model.score_texts(documents(spark, texts).coalesce(1), F.lit(True)).where("doc_id in (0, 799)").collect()
+    assert len(rows) == 2 and all(r.score > r.base_score + 1 for r in rows)
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = [v.tolist() for v in rng.normal(size=(600, 16))]
