@@ -3,7 +3,9 @@
 Vectors of length one are projected on a few Gaussian directions per table and cut into
 cells of a fixed width.  A query visits the cells of each table in order of the estimated
 probability that a near neighbour lies there, until that adds up to ``success`` and the
-cells hold enough vectors.  Each visited cell ranks its vectors by their exact cosine, and
+cells hold enough vectors.  How far its neighbours lie is measured for each query against a
+sample, which gives no less than the true distance: groups of near copies don't narrow the
+search for other vectors.  Each visited cell ranks its vectors by their exact cosine, and
 the best of all tables are merged.
 
 Cells are bounded in number, and a cell with many vectors is split into parts that the
@@ -35,22 +37,25 @@ SAMPLE = 2_000
 
 @dataclass(frozen=True)
 class Hashing:
-    """Directions and offsets of each table, the cell width, and how far near neighbours lie."""
+    """Directions and offsets of each table, the cell width, and a sample to measure how far neighbours lie."""
 
     directions: np.ndarray  # table, component, direction
     offsets: np.ndarray
     width: float
-    distance: float
+    sample: np.ndarray
+    k: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, tables: int, directions: int, width: float, k: int) -> Hashing:
-        """Draw the tables (fixed seed) and measure the distance of neighbours within a sample."""
+        """Draw the tables (fixed seed)."""
         rng = np.random.default_rng(11)
-        distance = 1.0
-        if len(sample) > 1:
-            near = np.sort(np.partition(-(sample @ sample.T), min(k, len(sample) - 1), axis=1)[:, : k + 1], axis=1)[:, -1]
-            distance = max(0.05, sqrt(max(0.0, 2 + 2 * float(np.median(near)))))
-        return cls(rng.normal(size=(tables, sample.shape[1], directions)), rng.uniform(0, width, (tables, directions)), width, distance)
+        return cls(rng.normal(size=(tables, sample.shape[1], directions)), rng.uniform(0, width, (tables, directions)), width, sample, k)
+
+    def distances(self, unit: np.ndarray) -> np.ndarray:
+        """How far each query's ``k``-th neighbour in the sample lies; one place more, as the query may be in it."""
+        at = min(self.k, len(self.sample) - 1)
+        near = np.partition(-(unit @ self.sample.T), at, axis=1)[:, at]
+        return np.maximum(0.05, np.sqrt(np.maximum(0.0, 2 + 2 * near)))
 
     def places(self, unit: np.ndarray, table: int) -> np.ndarray:
         return (unit @ self.directions[table] + self.offsets[table]) / self.width
@@ -68,8 +73,8 @@ class Hashing:
         edges = np.arange(-REACH, REACH + 1, dtype=float)
         edges[0], edges[-1] = -np.inf, np.inf
         normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))))
-        for place in self.places(unit, table):
-            below = normal((edges[None, :] - place[:, None]) * self.width / self.distance)
+        for place, distance in zip(self.places(unit, table), self.distances(unit), strict=True):
+            below = normal((edges[None, :] - place[:, None]) * self.width / distance)
             chance = np.prod([np.diff(b)[s] for b, s in zip(below, steps.T, strict=True)], axis=0)
             order = np.lexsort((filled, -chance))
             # What lies in empty cells can't be found, so success is counted over the filled ones.

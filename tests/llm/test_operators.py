@@ -217,6 +217,23 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert [(r.rank, r.vec_id) for r in neighbours.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)]
 
 
+def test_neighbours_of_other_vectors_are_found_beside_groups_of_near_copies(spark):
+    rng = np.random.default_rng(6)
+    own, centres = rng.normal(size=(600, 16)), rng.normal(size=(3, 16))
+    vectors = np.concatenate([own, np.repeat(centres, 400, axis=0) + rng.normal(0, 0.001, (1200, 16))])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in neighbours.nearest(table, F.col("vec_id").isin(list(range(0, 600, 10)))).collect():
+        found[r.query_id].add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in range(0, 600, 10):
+        scores = unit @ unit[query]
+        scores[query] = -2
+        hits += len(found[query] & set(np.argsort(-scores)[:5].tolist()))
+    assert hits >= 0.9 * 300
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://a.net/x", "http://b.example.net/en/1", "https://net", "HTTP://X.ORG/fr/2?q#f", "nothing", None, "https://bad.io/1", "https://new.io/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
