@@ -5,6 +5,11 @@ shrunk towards that of its registered domain, and the domain's towards its publi
 suffix: beta-binomial posteriors, each level serving as the prior of the next.  A page
 is blocked when even the lower bound of its host's posterior exceeds the limit.
 
+A host without labelled pages is judged by its domain's record.  A domain without any is
+judged by the other domains of its suffix, or else by all domains.  There each domain counts
+once, however many pages it has: they have different owners, so one bad domain says little
+about the next.
+
 All of it is column expressions, hash aggregates and joins on short keys.  Pages are
 never shuffled by host: per-host counts are summed before the exchange, and adaptive
 execution splits a join partition that one host fills.
@@ -68,15 +73,17 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
-def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, others: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:
     """Posterior share of bad pages per host from ``outcomes`` (url, bad): host, pages, mean, lower.
 
+    ``others`` has more hosts to judge, with labelled pages or without.
+
     ``strength`` is how many pages the level above counts for; ``z`` sets the bound
     (1.645: 95 % of the posterior lies above ``lower``).
     """
-    hosts = (outcomes.where(F.col("bad").isNotNull())
-             .groupBy(host_of(F.col("url")).alias("host"))
-             .agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("double")).alias("bad"))
+    labelled = outcomes.where(F.col("bad").isNotNull()).select(host_of(F.col("url")).alias("host"), F.col("bad").cast("double").alias("bad"))
+    hosts = (labelled.unionByName(others.select("host", F.lit(None).cast("double").alias("bad")))
+             .groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"))
              .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
 
     def totals(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
@@ -86,12 +93,18 @@ def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.64
         return (F.col(bad) + strength * prior) / (F.col(pages) + strength)
 
     domains = totals(hosts, ["domain", "suffix"], "domain")
-    suffixes = totals(domains.withColumnsRenamed({"domain_pages": "pages", "domain_bad": "bad"}), ["suffix"], "suffix")
-    overall = suffixes.agg((F.sum("suffix_bad") / F.sum("suffix_pages")).alias("overall"))
+    share = F.try_divide("domain_bad", "domain_pages")  # null without labelled pages
+    suffixes = domains.groupBy("suffix").agg(
+        F.sum("domain_pages").alias("suffix_pages"), F.sum("domain_bad").alias("suffix_bad"),
+        F.count(share).alias("suffix_domains"), F.coalesce(F.sum(share), F.lit(0.0)).alias("suffix_shares"))
+    overall = suffixes.agg(F.try_divide(F.sum("suffix_bad"), F.sum("suffix_pages")).alias("overall"),
+                           F.try_divide(F.sum("suffix_shares"), F.sum("suffix_domains")).alias("overall_share"))
     suffixes = suffixes.crossJoin(F.broadcast(overall)).select(  # one row
-        "suffix", shrunk("suffix_bad", "suffix_pages", F.col("overall")).alias("suffix_mean"))
+        "suffix", shrunk("suffix_bad", "suffix_pages", F.col("overall")).alias("suffix_mean"),
+        shrunk("suffix_shares", "suffix_domains", F.col("overall_share")).alias("new_domain_mean"))
     domains = domains.join(suffixes, "suffix").select(
-        "domain", shrunk("domain_bad", "domain_pages", F.col("suffix_mean")).alias("domain_mean"))
+        "domain", F.when(F.col("domain_pages") == 0, F.col("new_domain_mean"))
+        .otherwise(shrunk("domain_bad", "domain_pages", F.col("suffix_mean"))).alias("domain_mean"))
     mean = shrunk("bad", "pages", F.col("domain_mean"))
     return (hosts.join(domains, "domain").withColumn("mean", mean)
             .select("host", "pages", "mean",
@@ -104,13 +117,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], lim
     """Judge every page: id, host, path, rule, verdict, and its host's posterior ``mean`` and ``lower``.
 
     The verdict is the longest fitting rule's; where none fits, ``block`` if the lower bound
-    of the host's share of bad pages is above ``limit``, else ``allow``.  Hosts without
-    labelled pages are allowed.
+    of the host's share of bad pages is above ``limit``, else ``allow``.
     """
     url = F.col("url")
     judged = (pages.select(F.col(id_column), host_of(url).alias("host"), path_of(url).alias("path"))
               .withColumn("found", rule_for(F.col("host"), F.col("path"), rules)))
-    reputation = host_reputation(outcomes).select("host", "mean", "lower")
+    reputation = host_reputation(outcomes, judged.select("host")).select("host", "mean", "lower")
     by_host = F.when(F.col("lower") > limit, "block").otherwise("allow")
     return judged.join(reputation, "host", "left").select(
         id_column, "host", "path", F.col("found.name").alias("rule"),

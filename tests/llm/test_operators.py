@@ -244,6 +244,16 @@ def test_url_rules_and_reputation(spark):
                      ("x.org", "/fr/2", "org/fr/", "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("bad.io", "/1", None, "block"), ("new.io", "/1", None, "allow")]
 
 
+def test_hosts_without_outcomes_are_judged_by_domain_then_suffix_then_all(spark):
+    urls = ["https://new.bad.com/1", "https://new.fine.com/1", "https://other.top/1", "https://other.com/1", "https://x.unseen/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = [("https://www.bad.com/", True)] * 300 + [("https://fine.com/", False)] * 300 + [(f"https://d{k}.top/", True) for k in range(100)]
+    outcomes += [(f"https://d{k}.org/", False) for k in range(100)]
+    found = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "url string, bad boolean"), []).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "block", "allow", "allow"]
+    assert found[4]["mean"] == pytest.approx(0.5)
+
+
 def test_licences_are_named_confirmed_or_unknown(spark):
     docs = documents(spark, ["The river rose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "a quiet day", None, "",
                              "This work is licensed under the Quiet Harbour Commercial License, version 3."])
