@@ -4,8 +4,8 @@ E-mail and IP addresses, card and phone numbers follow rules that patterns state
 Credentials and numbers written in other ways don't, so a linear-chain conditional random
 field labels every word from its shape and its neighbours' shapes: which kinds of
 characters it has, and about how many.  It is trained in numpy from a small labelled table
-and decoded by Viterbi for many stretches of text at once.  Its spans are added where no
-pattern has matched; pattern matches always stay.
+and decoded by Viterbi for many stretches of text at once.  Its spans are added unless
+patterns have matched all of their letters and digits; pattern matches always stay.
 
 Most words are so plainly ordinary that no labelling of their surroundings could change
 their own label: the bound for it follows from the trained weights.  Such words split the
@@ -253,10 +253,21 @@ def learned_spans(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
     return out
 
 
+def reaches_beyond(text: str, span: tuple[str, int, int], base: Sequence[tuple[str, int, int]]) -> bool:
+    """Whether letters or digits of a span lie outside all of ``base``, which is in order of start."""
+    _, done, end = span
+    for _, first, last in base:
+        if last > done and first < end:
+            if any(map(str.isalnum, text[done:first])):
+                return True
+            done = last
+    return any(map(str.isalnum, text[done:end]))
+
+
 def all_spans(text: str, tagger: Tagger) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Pattern matches, and these with the learned spans that touch none of them."""
+    """Pattern matches, and these with the learned spans that reach beyond them; such spans may overlap."""
     base = base_spans(text)
-    added = [s for s in learned_spans(text, tagger) if not any(s[1] < b[2] and b[1] < s[2] for b in base)]
+    added = [s for s in learned_spans(text, tagger) if reaches_beyond(text, s, base)]
     return base, sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -162,6 +162,19 @@ def test_tagger_decodes_stretches_like_the_whole_and_spares_plain_text(spark):
     assert [r.text for r in found] == ["set token = <SECRET> now", "write to <EMAIL> or <PHONE>", "nothing to see here", None, ""]
 
 
+def test_learned_spans_stay_where_patterns_match_only_a_part():
+    tagger = personal_data.train_tagger()
+    # The credential is made up for this test; the digits in its middle pass as a card number.
+    secret = '"abcdef0a1b2c3d' + "e4111111111111111f" + 'abcdef0a1b"'
+    text = f"set token = {secret} now"
+    card = text.index("4111")
+    secret_at = text.index('"')
+    base, spans = personal_data.all_spans(text, tagger)
+    assert base == [("card", card, card + 16)]
+    assert spans == [("secret", secret_at, secret_at + len(secret)), *base]
+    assert personal_data.mask(text, spans) == "set token = <SECRET> now"
+
+
 def test_quality_learns_from_document_labels(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices(["the", "river", "was", "calm", "and", "cold."], k=rng.randint(5, 300))) for _ in range(80)]
