@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aqueduct.llm import bitpacking, decontamination, jaccard, language_model, licences, neighbours, packing, quality, url_reputation
+from aqueduct.llm import (bitpacking, clustering, compression_rules, decontamination, jaccard, language_model, licences, neighbours, packing, quality,
+                          url_reputation)
 from aqueduct.llm import personal_data as pii
 from aqueduct.llm.url_reputation import Rule
 from aqueduct.plans import storage
@@ -109,3 +110,17 @@ def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Link documents that share nine tenths of their three-word shingles, and name each one's component."""
     return jaccard.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def text_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its repeats and by how well it compresses."""
+    return compression_rules.judge_texts(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all embeddings into 16 clusters; each row names its cluster's inertia and the digest of its centroid."""
+    vectors, clusters = clustering.cluster(table(spark, folder, "embeddings"))
+    digests = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    totals = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                             digests.alias("centroid_sha256"))
+    return vectors.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
