@@ -10,18 +10,17 @@ offset to its position within the split.
 
 from __future__ import annotations
 
-import io
-import re
+import itertools
 import sys
-import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aqueduct.sources import workbooks
+
 # Cell texts that CSV exports use for an empty cell.
 CSV_NULL_TOKENS = ("N/A", "NA", "null")
 
@@ -70,86 +69,35 @@ def read_parquet_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 # --- XLSX ---------------------------------------------------------------------------------------
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
-
-def _column_number(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    first = book.find("m:sheets/m:sheet", _NS)
-    rel_id = first.get(f"{{{_NS['r']}}}id")
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("rel:Relationship", _NS):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("workbook has no first sheet")
-
-
-def _number_text(value: str) -> str:
-    """A stored number as a spreadsheet shows it: integers without a trailing ``.0``."""
-    try:
-        x = float(value)
-    except ValueError:
-        return value
-    return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
-
-
-def workbook_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
-    """``(sheet_row, column, text)`` of every non-empty cell of the first sheet, 0-based."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-        for row in sheet.iter(f"{{{_NS['m']}}}row"):
-            for cell in row.findall("m:c", _NS):
-                letters, number = _REF.fullmatch(cell.get("r")).groups()
-                kind = cell.get("t", "n")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-                else:
-                    v = cell.find("m:v", _NS)
-                    if v is None or v.text is None:
-                        continue
-                    text = shared[int(v.text)] if kind == "s" else _number_text(v.text) if kind == "n" else v.text
-                if text != "":
-                    yield int(number) - 1, _column_number(letters), text
-
-
-def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            found = list(workbook_cells(content))
-            yield pd.DataFrame({
-                "file": [path] * len(found),
-                "sheet_row": [r for r, _, _ in found],
-                "column": [c for _, c, _ in found],
-                "text": [t for _, _, t in found],
-            }, columns=["file", "sheet_row", "column", "text"])
+#: Workbook rows handed to Spark at once.
+ROWS_AT_ONCE = 2000
 
 
-def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Every non-empty cell of the first sheet of each workbook under ``path``: ``file, sheet_row, column, text``.
+def _rows_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            numbered = enumerate(workbooks.workbook_rows(content))
+            while rows := list(itertools.islice(numbered, ROWS_AT_ONCE)):
+                yield pd.DataFrame({"file": path, "sheet_row": [k for k, _ in rows], "cells": [cells for _, cells in rows]})
+
+
+def read_workbook_rows(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Every row of the first sheet of each workbook under ``path``: ``file, sheet_row, cells``, from 0.
 
-    Workbooks are zip archives and cannot be split, so each file is one unit of
-    work; files are parsed in parallel on executors (an .xlsx sheet is bounded
-    at 1,048,576 rows, which bounds each task).
+    Workbooks are zip archives and cannot be split, so each file is one unit of work (a sheet
+    holds 1,048,576 rows at most); its rows leave in small batches as they are parsed.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return files.select("path", "content").mapInPandas(
-        _cells_of_files, "file string, sheet_row long, column long, text string")
+    for module in (workbooks, sys.modules[__name__]):  # executors need not have this package installed
+        cloudpickle.register_pickle_by_value(module)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(path))
+    return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInPandas(
+        _rows_of_files, "file string, sheet_row long, cells array<string>")
+
+
+def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Every non-empty cell of those rows: ``file, sheet_row, column, text``."""
+    cells = read_workbook_rows(spark, path, pattern).select("file", "sheet_row", F.posexplode("cells").alias("column", "text"))
+    return cells.where(F.col("text").isNotNull())
 
 
 def workbook_table(cells: DataFrame) -> DataFrame:
@@ -160,11 +108,12 @@ def workbook_table(cells: DataFrame) -> DataFrame:
 
 
 def read_xlsx_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The first sheet of one workbook as raw text columns ``columns`` plus 0-based data ``row``."""
-    table = workbook_table(read_workbook_cells(spark, path, "*"))
-    wide = (table.groupBy("file", "sheet_row").pivot("header", columns).agg(F.first("text")))
-    rows = wide.select(F.col("file").alias("_file"), (F.col("sheet_row") - 1).alias("_pos"), *columns)
-    return _dense_row_numbers(rows, ["_file"], "_pos").select("row", *columns)
+    """The first sheet of one workbook as raw text columns ``columns`` plus 0-based data ``row``; empty rows count."""
+    rows = read_workbook_rows(spark, path)
+    headers = rows.where(F.col("sheet_row") == 0).select("file", F.col("cells").alias("headers"))
+    return (rows.where(F.col("sheet_row") > 0).join(headers, "file")
+            .select((F.col("sheet_row") - 1).alias("row"),
+                    *[F.get("cells", F.array_position("headers", F.lit(c)) - 1).alias(c) for c in columns]))
 
 
 # --- dispatch by extension ----------------------------------------------------------------------
