@@ -103,13 +103,13 @@ def block_totals(links: DataFrame, volume: DataFrame, value: DataFrame) -> DataF
                     F.coalesce("value", F.lit(0.0)).alias("value")))
 
 
-def area_sums(ledger: DataFrame, links: DataFrame, assignment: DataFrame, level: str, amount: str) -> DataFrame:
+def area_sums(ledger: DataFrame, links: DataFrame, assignment: DataFrame, level: str, *amounts: str) -> DataFrame:
     """Unrounded ledger amounts per (area, period) for blocks whose first building has an area."""
     owners = subscription_owners(links, assignment).where(F.col(level).isNotNull())
-    return (ledger.select("subscription_id", "period", amount)
+    return (ledger.select("subscription_id", "period", *amounts)
             .join(owners.select("subscription_id", level), "subscription_id")
             .groupBy(level, "period")
-            .agg(exact_sum(amount).alias(amount)))
+            .agg(*[exact_sum(c).alias(c) for c in amounts]))
 
 
 def area_period_grid(summary: DataFrame, level: str, ledger: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
@@ -212,12 +212,15 @@ def pct_billed_by_year(volume_billing_rows: DataFrame, level: str) -> DataFrame:
     )
 
 
-def network_billing_gap(volume: DataFrame, consumption: DataFrame) -> DataFrame:
-    """All billed volume per month, linked or not, against the whole population's consumption."""
+def network_billing_gap(volume: DataFrame, consumption: DataFrame, *scenario: str) -> DataFrame:
+    """All billed volume per month, linked or not, against the whole population's consumption.
+
+    ``scenario`` names further columns of ``consumption``, which may hold several rows a month.
+    """
     billed = volume.groupBy("period").agg(rnd(exact_sum("volume"), 0).alias("billed_m3"))
     return (billed.withColumn("month", F.month("period"))
-            .join(consumption.select("month", "consumption_m3"), "month")
-            .select("period", "billed_m3", "consumption_m3",
+            .join(consumption.select("month", "consumption_m3", *scenario), "month")
+            .select(*scenario, "period", "billed_m3", "consumption_m3",
                     pct_or_zero(F.col("billed_m3"), F.col("consumption_m3"), 1).alias("pct_billed")))
 
 

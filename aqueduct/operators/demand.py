@@ -78,6 +78,22 @@ def network_consumption(valid: DataFrame, a: Assumptions = DEFAULTS) -> DataFram
                        m3(F.lit(31)).alias("consumption_m3_31"))
 
 
+def consumption_scenarios(valid: DataFrame, floors: list[float], people: list[float], litres: list[float],
+                          a: Assumptions = DEFAULTS) -> DataFrame:
+    """Network population and monthly consumption for every (floors, people, litres), from one count of the buildings."""
+    def options(name: str, values: list[float]) -> Column:
+        return F.explode(F.array(*[F.lit(float(v)) for v in values])).alias(name)
+
+    rows = valid.agg(F.count(F.lit(1)).alias("buildings"))
+    for name, values in (("floors", floors), ("people", people), ("litres", litres)):
+        rows = rows.select("*", options(name, values))
+    rows = rows.select("floors", "people", "litres", (F.col("buildings") * F.col("floors") * F.col("people")).alias("residents"),
+                       F.inline(profile_entries(a)))
+    lpd = lpd_expr(F.col("factor"), F.col("litres"), F.lit(float(a.variation)), F.lit(a.mean_factor))
+    return rows.select("floors", "people", "litres", "month", rnd(F.col("residents"), -2).alias("population"),
+                       rnd(lpd * F.col("residents") * F.col("days") / F.lit(1000.0), -2).alias("consumption_m3"))
+
+
 def demand_scenarios(summary: DataFrame, level: str, litres: list[float], variations: list[float],
                      a: Assumptions = DEFAULTS) -> DataFrame:
     """Area demand for every (litres, variation) pair, as one plan over the summary.

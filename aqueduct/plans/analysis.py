@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.operators import approx, attribution, billing, demand, inspection, ledger, links, population, spatial, survey
+from aqueduct.operators import approx, attribution, billing, demand, inspection, ledger, links, population, restatements, spatial, survey
 from aqueduct.functions.numeric import pct_or_zero
 from aqueduct.params import DEFAULTS, Assumptions
 from aqueduct.plans.model import WaterModel
@@ -163,6 +163,21 @@ def network_billing_gap(spark: SparkSession, folder: str) -> DataFrame:
     return billing.network_billing_gap(m.volume, demand.network_consumption(m.valid))
 
 
+def network_assumption_scenarios(spark: SparkSession, folder: str, floors: tuple[float, ...] = (1.5, 1.63, 2.0),
+                                 people: tuple[float, ...] = (5.0, 5.65, 6.0), litres: tuple[float, ...] = (120, 150, 180)) -> DataFrame:
+    """Network population, consumption and percentage billed under each combination of household assumptions."""
+    m = model(spark, folder)
+    scenarios = demand.consumption_scenarios(m.valid, list(floors), list(people), list(litres))
+    return billing.network_billing_gap(m.volume, scenarios, "floors", "people", "litres", "population").select(
+        "floors", "people", "litres", "period", "population", "consumption_m3", "pct_billed")
+
+
+def loss_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's network loss as it looked 1, 2, 3, 6 and 12 months after the month ended, beside today's."""
+    m = model(spark, folder)
+    return restatements.loss_restatements(ledger.ledger_candidates(m.value_raw), m.summary("zone"), m.links, m.assignment, a=m.a)
+
+
 def area_series(m: WaterModel, level: str, areas: tuple[int, ...] | None = None, start: str | None = None,
                 end: str | None = None) -> DataFrame:
     """Long-form data of the three area charts: demand vs billed, expected vs billed, loss vs total.

@@ -438,3 +438,49 @@ FROM (SELECT {level}, period, loss, year(period) * 12 + month(period) AS month_n
 
 ZONE_LOSS_TREND_SQL = loss_trend_sql("zone")
 DMA_LOSS_TREND_SQL = loss_trend_sql("dma")
+
+RESTATED_LEDGER_SQL = f"""
+SELECT months_after, subscription_id, period, arg_min(amount, row_id) AS value
+FROM ({cells_sql('billed_value')}), (SELECT unnest([1, 2, 3, 6, 12]) AS months_after)
+WHERE period IS NOT NULL AND subscription_id IS NOT NULL AND epoch_us(loaded_at) < epoch_us(CAST(period + to_months(months_after + 1) AS TIMESTAMP))
+GROUP BY months_after, subscription_id, period"""
+LOSS_RESTATEMENTS_SQL = f"""
+WITH billed AS (
+  SELECT w.months_after, w.period, a.zone, CAST(sum(CAST(w.value AS DECIMAL(38,10))) AS DOUBLE) AS value
+  FROM ({RESTATED_LEDGER_SQL}) w JOIN ({LINKS_SQL}) USING (subscription_id) JOIN ({ASSIGNMENT_SQL}) a USING (block_id)
+  WHERE a.zone IS NOT NULL GROUP BY w.months_after, w.period, a.zone)
+SELECT g.period, CAST(m.months_after AS INTEGER) AS months_after, CAST(g.period + to_months(CAST(m.months_after + 1 AS INTEGER)) AS TIMESTAMP) AS as_of,
+       sum({_rnd('coalesce(b.value, 0e0)', 0)}) AS billed_value,
+       sum(g.expected_value) - sum({_rnd('coalesce(b.value, 0e0)', 0)}) AS loss, sum(g.loss) AS final_loss
+FROM ({losses_sql('zone')}) g CROSS JOIN (SELECT unnest([1, 2, 3, 6, 12]) AS months_after) m
+LEFT JOIN billed b ON b.months_after = m.months_after AND b.period = g.period AND b.zone = g.zone
+GROUP BY g.period, m.months_after"""
+
+MEASURED_PRICE_SQL = f"""
+SELECT CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / CAST(sum(CAST(volume AS DECIMAL(38,10))) AS DOUBLE) AS price
+FROM ({VOLUME_SQL}) v JOIN ({VALUE_SQL}) w USING (subscription_id, period) WHERE volume > 0 AND value > 0"""
+MEASURED_FACTORS_SQL = f"""
+SELECT month, days, daily / sum(daily) OVER () AS factor
+FROM (SELECT p.month, p.days, coalesce(t.mean_total, 0e0) / p.days AS daily
+      FROM ({PROFILE_SQL}) p LEFT JOIN (
+        SELECT month(period) AS month, avg(total) AS mean_total
+        FROM (SELECT period, CAST(sum(CAST(volume AS DECIMAL(38,10))) AS DOUBLE) AS total FROM ({VOLUME_SQL}) GROUP BY period) GROUP BY month(period)) t
+      USING (month))"""
+CALIBRATED_ZONE_LOSSES_SQL = f"""
+SELECT l.zone, l.period, p.price, d.demand_m3, l.billed_value, d.demand_m3 * p.price AS expected_value,
+       d.demand_m3 * p.price - l.billed_value AS loss, l.loss AS assumed_loss
+FROM ({losses_sql('zone')}) l, ({MEASURED_PRICE_SQL}) p, (
+  SELECT s.zone, f.month, {_rnd(f"population * (1e0 - non_user_pct / 100e0) * {_rnd('factor * 150e0 * 12e0', 0)} * days / 1000e0", -2)} AS demand_m3
+  FROM ({summary_sql('zone')}) s, ({MEASURED_FACTORS_SQL}) f) d
+WHERE d.zone = l.zone AND d.month = month(l.period)"""
+
+_lpd = f"""(SELECT litres, month, days, {_rnd('factor * litres * 12e0', 0)} AS lpd
+FROM (VALUES {', '.join(f'({m}, {d}, {_num(f)})' for m, (d, f) in enumerate(zip(_a.days, _a.factors), start=1))}) f(month, days, factor),
+     (SELECT unnest([120e0, 150e0, 180e0]) AS litres))"""
+NETWORK_ASSUMPTION_SCENARIOS_SQL = f"""
+WITH people AS (SELECT floors, people, (SELECT count(*) FROM ({VALID_SQL})) * floors * people AS residents
+                FROM (SELECT unnest([1.5e0, 1.63e0, 2e0]) AS floors), (SELECT unnest([5e0, 5.65e0, 6e0]) AS people)),
+scenarios AS (SELECT floors, people, litres, month, {_rnd('residents', -2)} AS population, {_rnd('lpd * residents * days / 1000e0', -2)} AS consumption_m3
+              FROM people, {_lpd})
+SELECT floors, people, litres, g.period, population, s.consumption_m3, {_pct('g.billed_m3', 's.consumption_m3')} AS pct_billed
+FROM ({NETWORK_BILLING_GAP_SQL}) g JOIN scenarios s ON s.month = month(g.period)"""

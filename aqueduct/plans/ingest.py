@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aqueduct.operators import demand, ledger, links, population, survey
+from aqueduct.operators import calibration, demand, ledger, links, population, survey
 from aqueduct.params import DEFAULTS, Assumptions
 from aqueduct.plans.model import WaterModel
 from aqueduct.plans.storage import run_folder, write_table
@@ -112,3 +112,20 @@ def full_loss_analysis(spark: SparkSession, folder: str, out: str | None = None,
     losses_path = write_table(m.losses("zone"), f"{out}/zone_commercial_losses")
     return spark.read.parquet(losses_path).select(
         "zone", "period", "billed_value", "demand_m3", "expected_value", "pct_billed_value", "loss")
+
+
+def calibrated_zone_losses(spark: SparkSession, folder: str, out: str | None = None, a: Assumptions = DEFAULTS) -> DataFrame:
+    """Zone losses with the price and seasonal factors that the bills show, beside the losses under ``a``.
+
+    The measured values, thirteen numbers, are written as tables under ``out``.
+    """
+    out = out or run_folder(spark, "calibrated_zone_losses")
+    m = WaterModel.from_folder(spark, folder, a)
+    volume, value = (ingest_bills(spark, m.raw_bills(measure), measure, f"{out}/{measure}") for measure in ("volume", "value"))
+    m = WaterModel.from_clean(spark, m.valid, m.links, volume, value, a)
+    write_table(calibration.measured_price(volume, value), f"{out}/measured_price")
+    write_table(calibration.measured_factors(volume, a), f"{out}/measured_factors")
+    price = spark.read.parquet(f"{out}/measured_price").first()["price"]
+    factors = spark.read.parquet(f"{out}/measured_factors").orderBy("month").collect()
+    measured = a.replace(price=price, factors=tuple(r["factor"] for r in factors), variation=1.0)
+    return calibration.recalculated_losses(m.losses("zone"), m.summary("zone"), "zone", measured)

@@ -50,6 +50,9 @@ CASES = {
     "billing_quality_by_file": (analysis.billing_quality_by_file, R.BILLING_QUALITY_BY_FILE_SQL),
     "zone_loss_trend": (analysis.zone_loss_trend, R.ZONE_LOSS_TREND_SQL),
     "dma_loss_trend": (analysis.dma_loss_trend, R.DMA_LOSS_TREND_SQL),
+    "loss_restatements": (analysis.loss_restatements, R.LOSS_RESTATEMENTS_SQL),
+    "calibrated_zone_losses": (ingest.calibrated_zone_losses, R.CALIBRATED_ZONE_LOSSES_SQL),
+    "network_assumption_scenarios": (analysis.network_assumption_scenarios, R.NETWORK_ASSUMPTION_SCENARIOS_SQL),
 }
 
 
