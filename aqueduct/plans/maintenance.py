@@ -1,7 +1,7 @@
 """Ledger maintenance jobs: merging a new delivery, and re-ingesting chosen months.
 
-Both start from a ledger written by the ingest job and finish by reading the
-ledger table back, so the returned rows are what later jobs will see.
+Both work on a ledger that is kept by appending and finish by reading it back, so the
+returned rows are what later jobs will see.
 """
 
 from __future__ import annotations
@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqueduct.operators import ledger as cells
-from aqueduct.plans.ingest import read_ledger, write_ledger
-from aqueduct.plans.ledger_store import backfill_periods, merge_delivery
+from aqueduct.plans.ledger_store import LedgerStore, backfill_months, merge_delivery
 from aqueduct.plans.storage import run_folder, write_table
 from aqueduct.sources import tables
 
@@ -28,31 +26,30 @@ def loaded_since(raw: DataFrame, instant: str) -> DataFrame:
 
 def billing_ledger_merge(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00",
                          out: str | None = None, measure: str = "volume") -> DataFrame:
-    """Build the ledger as it stood at ``cutoff``, then upsert every cell delivered since.
+    """Build the ledger as it stood at ``cutoff``, then merge every cell delivered since.
 
-    The merged ledger replaces the old one in place; the delivery's
-    non-numeric cells are written as a report.  The result equals ingesting
-    all cells at once, whichever order they arrived in.
+    The ledger's folder then reads as the merged ledger; the delivery's non-numeric cells are
+    written as a report.  The result equals ingesting all cells at once, whichever order they
+    arrived in.
     """
     out = out or run_folder(spark, "billing_ledger_merge")
     raw = tables.read_bills(spark, folder, measure)
-    path = f"{out}/{measure}_ledger"
-    write_ledger(cells.as_measure(cells.build_ledger(loaded_before(raw, cutoff)), measure), path, measure)
-    report = merge_delivery(spark, path, loaded_since(raw, cutoff), measure)
-    write_table(report, f"{out}/{measure}_delivery_non_numeric_amounts")
-    return read_ledger(spark, path, measure)
+    store = LedgerStore(spark, f"{out}/{measure}_ledger", measure)
+    merge_delivery(store, loaded_before(raw, cutoff))
+    write_table(merge_delivery(store, loaded_since(raw, cutoff)), f"{out}/{measure}_delivery_non_numeric_amounts")
+    return store.read()
 
 
 def billing_period_backfill(spark: SparkSession, folder: str, start: str = "2023-01-01", end: str = "2023-06-01",
                             out: str | None = None, measure: str = "volume", runs: int = 2) -> DataFrame:
     """Ingest the ledger, then re-ingest the months from ``start`` to ``end`` ``runs`` times.
 
-    Only those month partitions are rewritten; repeating the backfill changes nothing.
+    Other months keep their files; repeating the backfill changes nothing.
     """
     out = out or run_folder(spark, "billing_period_backfill")
     raw = tables.read_bills(spark, folder, measure)
-    path = f"{out}/{measure}_ledger"
-    write_ledger(cells.as_measure(cells.build_ledger(raw), measure), path, measure)
+    store = LedgerStore(spark, f"{out}/{measure}_ledger", measure)
+    merge_delivery(store, raw)
     for _ in range(runs):
-        backfill_periods(spark, path, raw, measure, start, end)
-    return read_ledger(spark, path, measure)
+        backfill_months(store, raw, start, end)
+    return store.read()

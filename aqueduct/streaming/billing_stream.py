@@ -6,14 +6,14 @@ up and each micro-batch, in ``foreachBatch``:
 
 1. parses the batch's cells and writes its non-numeric amounts as a report
    (one folder per batch id, overwritten if the batch is replayed);
-2. upserts the batch's winners into the period-partitioned ledger, where the
-   cell with the smaller ``row_id`` wins whatever the arrival order;
-3. optionally refreshes a zone report for just the months the batch touched.
+2. appends the batch's winners to the ledger, where the cell with the smaller
+   ``row_id`` wins whatever the arrival order;
+3. optionally adds what the batch changed to the zone totals.
 
 The stream's checkpoint records which files were consumed, so a restarted
 query resumes where it stopped.  A batch replayed after a failure is
-harmless: every write above is idempotent, so each cell affects the ledger
-exactly once.  No cell is ever dropped for arriving late, because the
+harmless: its write to the ledger has a name and counts once, and what it
+changed is worked out against the ledger before that write.  No cell is ever dropped for arriving late, because the
 ledger is merged rather than windowed.
 """
 
@@ -27,15 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aqueduct.functions.numeric import rnd
 from aqueduct.operators import billing, ledger as cells
+from aqueduct.params import DEFAULTS, Assumptions
 from aqueduct.plans.ingest import read_ledger
-from aqueduct.plans.ledger_store import upsert_ledger
+from aqueduct.plans.ledger_store import LedgerStore, Write
 from aqueduct.plans.storage import write_table
 
 # Schema of a raw billing cell as delivered to the landing folder.
 CELL_SCHEMA = ("row_id long, source_file string, subscription_number string, period_label string, "
                "amount string, loaded_at timestamp_ntz")
 
-BatchHook = Callable[[DataFrame, int], None]
+#: Called after each batch with the ledger, the batch's write to it and the batch id.
+BatchHook = Callable[[LedgerStore, Write, int], None]
 
 
 def read_cell_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,35 +49,32 @@ def read_cell_stream(spark: SparkSession, landing: str, files_per_batch: int | N
 
 
 class LedgerSink:
-    """``foreachBatch`` handler that keeps one measure's ledger (and optional reports) current."""
+    """``foreachBatch`` handler that keeps one measure's ledger (and optional totals) current."""
 
-    def __init__(self, spark: SparkSession, measure: str, ledger_path: str, reports_path: str,
-                 after_upsert: BatchHook | None = None):
-        self.spark = spark
-        self.measure = measure
-        self.ledger_path = ledger_path
+    def __init__(self, store: LedgerStore, reports_path: str, after_append: BatchHook | None = None):
+        self.store = store
         self.reports_path = reports_path
-        self.after_upsert = after_upsert
+        self.after_append = after_append
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        cells.check_period_labels(batch)
+        self.store.check_headers(batch)
         parsed = cells.parsed_cells(batch)
         write_table(cells.non_numeric_amounts(batch, parsed), f"{self.reports_path}/batch_id={batch_id}")
-        winners = cells.as_measure(cells.build_ledger(batch, parsed), self.measure)
-        upsert_ledger(self.spark, self.ledger_path, winners, self.measure)
-        if self.after_upsert is not None:
-            self.after_upsert(winners.select("period").distinct(), batch_id)
+        write = self.store.append(cells.as_measure(cells.build_ledger(batch, parsed), self.store.measure), f"batch-{batch_id}")
+        if self.after_append is not None:
+            self.after_append(self.store, write, batch_id)
+        self.store.compact()
 
 
 def start_ledger_stream(spark: SparkSession, landing: str, measure: str, ledger_path: str, reports_path: str,
                         checkpoint: str, available_now: bool = True, files_per_batch: int | None = None,
-                        after_upsert: BatchHook | None = None) -> StreamingQuery:
+                        after_append: BatchHook | None = None) -> StreamingQuery:
     """Start the ingest stream of one measure.
 
     ``available_now`` processes everything that has landed and then stops (for
     scheduled runs); otherwise the query keeps running and polls for new files.
     """
-    sink = LedgerSink(spark, measure, ledger_path, reports_path, after_upsert)
+    sink = LedgerSink(LedgerStore(spark, ledger_path, measure), reports_path, after_append)
     writer = (read_cell_stream(spark, landing, files_per_batch).writeStream
               .queryName(f"{measure}_ledger_ingest")
               .option("checkpointLocation", checkpoint)
@@ -91,38 +90,37 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-class ZoneReportRefresher:
-    """After each ledger upsert, recompute a zone report for the months the batch touched.
+class ZoneTotals:
+    """Billed totals per zone and month, kept as the sum of what each batch changed.
 
-    Survey and links are fixed inputs, read once.  The report is rewritten by
-    period with dynamic partition overwrite, so each refresh costs only the
-    touched months.
+    A cell that wins its subscription's month adds its amount and takes away that of the cell it
+    replaces.  So a late cell costs one key, and no month is summed again.  ``owners`` names each
+    linked subscription's zone; pass a written table, as every batch reads it.
     """
 
-    def __init__(self, spark: SparkSession, measure: str, ledger_path: str, report_path: str,
-                 build: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.measure = measure
-        self.ledger_path = ledger_path
-        self.report_path = report_path
-        self.build = build
-
-    def __call__(self, touched_periods: DataFrame, batch_id: int) -> None:
-        current = read_ledger(self.spark, self.ledger_path, self.measure).join(touched_periods, "period", "left_semi")
-        (self.build(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(self.report_path))
-
-
-def zone_billed_totals(links: DataFrame, assignment: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Report builder: rounded billed volume per zone for the given ledger rows' months."""
-    def build(volume: DataFrame) -> DataFrame:
-        sums = billing.area_sums(volume, links, assignment, "zone", "volume")
-        return sums.select("zone", "period", rnd(F.col("volume"), 0).alias("billed_m3"))
-    return build
-
-
-def zone_losses(summary: DataFrame, links: DataFrame, assignment: DataFrame, a) -> Callable[[DataFrame], DataFrame]:
-    """Report builder: zone commercial losses for every zone and the given ledger rows' months."""
-    def build(value: DataFrame) -> DataFrame:
-        return billing.commercial_losses(summary, "zone", value, links, assignment, a)
-    return build
+    def __init__(self, spark: SparkSession, path: str, owners: DataFrame):
+        self.spark, self.path, self.owners = spark, path, owners
+
+    def __call__(self, store: LedgerStore, write: Write, batch_id: int) -> None:
+        keys, amount = ["subscription_id", "period"], store.measure
+        new = read_ledger(self.spark, write.path, amount).select(*keys, F.col(amount).alias("new"), "row_id")
+        old = store.read(before=write.number).select(*keys, F.col(amount).alias("old"), F.col("row_id").alias("old_row_id"))
+        won = new.join(old, keys, "left").where("old_row_id IS NULL OR row_id < old_row_id")
+        signed = won.select(*keys, F.explode(F.array(F.col("new"), -F.col("old"))).alias("amount"))
+        ordinary = F.abs("amount") < billing.WHOLE_DOUBLES
+        changes = (signed.join(self.owners.select("subscription_id", "zone"), "subscription_id", "left").groupBy("zone", "period")
+                   .agg(F.sum(F.when(ordinary, F.col("amount")).cast(billing.EXACT)).alias("exact"), F.sum(F.when(~ordinary, F.col("amount"))).alias("extreme")))
+        write_table(changes, f"{self.path}/batch_id={batch_id}")
+
+    def read(self, summary: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
+        """Every zone of ``summary`` against every month of the ledger: zone, period, demand_m3 and the total billed."""
+        changes = self.spark.read.schema("zone long, period date, exact decimal(38,10), extreme double").parquet(self.path)
+        exact, extreme = F.sum("exact").cast("double"), F.sum("extreme")
+        totals = changes.groupBy("zone", "period").agg(F.coalesce(exact + extreme, exact, extreme, F.lit(0.0)).alias("billed"))
+        rows = billing.area_period_grid(summary, "zone", changes, a).join(totals, ["zone", "period"], "left")
+        return rows.select("zone", "period", "demand_m3", rnd(F.coalesce("billed", F.lit(0.0)), 0).alias("billed"))
+
+
+def zone_losses(totals: DataFrame, a: Assumptions = DEFAULTS) -> DataFrame:
+    """Commercial losses from the totals of billed value."""
+    return billing.price_losses(totals.withColumnRenamed("billed", "billed_value"), "zone", a.price)
