@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqueduct.llm.components import connected
+from aqueduct.llm.memory import trimmed
 from aqueduct.llm.words import SPACED, hashed_words, shingle_set
 from aqueduct.plans import storage
 
@@ -72,7 +73,7 @@ def order_table(docs: DataFrame, words: int) -> np.ndarray:
         yield pd.DataFrame({"slice": list(held), "counts": [c.tobytes() for c in held.values()]})
 
     kind = "slice int, counts binary"
-    slices = docs.mapInPandas(count, kind).repartition("slice").mapInPandas(add, kind).toPandas()
+    slices = docs.mapInPandas(trimmed(count), kind).repartition("slice").mapInPandas(add, kind).toPandas()
     out = np.zeros((SLICES, size // SLICES), np.uint64)
     for k, counts in zip(slices["slice"], slices["counts"], strict=True):
         out[k] = np.frombuffer(counts, np.uint64)
@@ -123,7 +124,7 @@ def candidate_edges(buckets: DataFrame, percent: int) -> DataFrame:
                 pairs += [(ids[k], ids[t]) for k, t in enumerate(top) if k != t]
             yield pd.DataFrame(dict.fromkeys(pairs), columns=["a", "b"], dtype=np.int64) if not pairs else pd.DataFrame(list(dict.fromkeys(pairs)), columns=["a", "b"])
 
-    return buckets.mapInPandas(find, "a long, b long")
+    return buckets.mapInPandas(trimmed(find), "a long, b long")
 
 
 def shared_counts(members: list[np.ndarray]) -> np.ndarray:
@@ -160,7 +161,7 @@ def exact_edges(groups: DataFrame, percent: int) -> DataFrame:
                 np.fill_diagonal(linked, False)
                 yield pd.DataFrame({"a": ids, "b": ids[roots(linked)], "links": linked @ copies})
 
-    return groups.mapInPandas(find, "a long, b long, links long")
+    return groups.mapInPandas(trimmed(find), "a long, b long, links long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -188,7 +189,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 yield pd.DataFrame({"id": batch["id"].to_numpy(), **dict(zip(("n", "print", "first", "sizes"), zip(*rows, strict=True), strict=True))})
 
     described = spark.read.parquet(storage.write_table(
-        texts.mapInPandas(describe, "id long, n long, print string, first array<long>, sizes binary"), f"{folder}/described"))
+        texts.mapInPandas(trimmed(describe), "id long, n long, print string, first array<long>, sizes binary"), f"{folder}/described"))
     # One document stands for all with the same set; copies meet only as counts and a smallest id.
     classes = described.where("n > 0").groupBy("print").agg(F.min("id").alias("class"), F.countDistinct("id").alias("copies"))
     classes = spark.read.parquet(storage.write_table(classes, f"{folder}/classes"))
@@ -214,10 +215,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             batch = whole[chosen[whole["mark"].to_numpy(np.int64)]]
             yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in sets(batch["text"].tolist(), words)]})
 
-    members = (texts.withColumn("mark", mark).mapInPandas(again, "id long, shingles binary").dropDuplicates(["id"]).join(groups, "id")
-               .join(alone.select("id", "copies"), "id"))
-    sizes = alone.select("id", "n").join(groups, "id").groupBy("group").agg(F.sum("n").alias("total"))
-    blocks = (split_pairs(members.join(sizes, "group"), F.ceil(F.col("total") / PART_SHINGLES), "id").groupBy("group", "low", "high")
+    # Each document's place is settled on small rows first, so that its shingles move only twice.
+    sizes = alone.select("id", "n").join(groups, "id").groupBy("group").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
+    places = groups.join(alone.select("id", "copies"), "id").join(sizes, "group").select(
+        "id", "group", "copies", F.ceil(F.greatest(F.col("total") / PART_SHINGLES, F.col("held") / PART_DOCUMENTS)).alias("among"))
+    members = texts.withColumn("mark", mark).mapInPandas(trimmed(again), "id long, shingles binary").dropDuplicates(["id"]).join(places, "id")
+    blocks = (split_pairs(members, F.col("among"), "id").groupBy("group", "low", "high")
               .agg(F.collect_list(F.struct("id", "own", "copies", "shingles")).alias("members")).where(F.size("members") > 1))
     edges = spark.read.parquet(storage.write_table(exact_edges(blocks, percent), f"{folder}/edges"))
     found = connected(edges.select("a", "b"))

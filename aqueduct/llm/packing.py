@@ -26,7 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqueduct.llm.tokens import encoder
+from aqueduct.llm.memory import trimmed
+from aqueduct.llm.tokens import KEPT_PIECES, encoder
 
 SIZES = (256, 512, 1024, 2048, 4096)
 GROUP_TOKENS = 1 << 22
@@ -86,11 +87,12 @@ def deal_steps(windows: list[tuple[int, list]], step_tokens: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int, sizes: Sequence[int] = SIZES, step_tokens: int = 32768,
-                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True) -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True, kept_pieces: int = KEPT_PIECES) -> DataFrame:
     """Pack all documents; a row for each piece of a document in a window.
 
     ``start`` counts the document's ids before the piece, ``offset`` those before it in its window
     (``sequence_id``).  ``with_ids`` False leaves ``ids`` null where only the layout is needed.
+    Fewer ``kept_pieces`` take less memory and more time, with the same result.
     """
     kept = docs.select(F.col(id_column), F.col(text_column).alias("text"), F.spark_partition_id().alias("part"))
     kind = kept.schema[0].dataType.simpleString()
@@ -107,7 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, sizes: Sequence[in
         return pd.DataFrame(rows, columns=[id_column, *(c.split()[0] for c in PIECE.split(", "))])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code = encoder(tokenizer)
+        code = encoder(tokenizer, kept_pieces)
         names, ids, held, first = [], [], 0, None
         for batch in batches:
             if first is None and len(batch):
@@ -124,4 +126,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, sizes: Sequence[in
         if names:
             yield emit(names, ids, first)
 
-    return kept.mapInPandas(pack, f"`{id_column}` {kind}, {PIECE}")
+    return kept.mapInPandas(trimmed(pack), f"`{id_column}` {kind}, {PIECE}")

@@ -22,7 +22,7 @@ _WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0233]
 #: Byte-level vocabularies write bytes that aren't printable as the characters from U+0100 on, in their order.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _WRITTEN = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-#: Distinct pieces a process keeps before it starts afresh.
+#: Distinct pieces a process keeps before it starts afresh; a million take some 250 MB.
 KEPT_PIECES = 1_000_000
 
 
@@ -40,6 +40,7 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.kept = KEPT_PIECES
         self.tails: dict[str, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -74,7 +75,7 @@ class PieceEncoder(dict):
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """Ids of the whole text (null: empty), then ``end``."""
-        if len(self) > KEPT_PIECES:
+        if len(self) > self.kept:
             self.clear()
         last = array("I", [end]).tobytes()
         if not text:
@@ -92,8 +93,9 @@ class PieceEncoder(dict):
 _encoders: dict[str, PieceEncoder] = {}
 
 
-def encoder(path: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer file."""
+def encoder(path: str, kept: int = KEPT_PIECES) -> PieceEncoder:
+    """This process's encoder for a tokenizer file, which keeps up to ``kept`` pieces."""
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
+    _encoders[path].kept = kept
     return _encoders[path]

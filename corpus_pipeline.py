@@ -41,7 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in training windows, with their token ids."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end=2)
+    # Workers that served all stages hold much already, so this one keeps few words.
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end=2, kept_pieces=100_000)
 
 
 STAGES = [
