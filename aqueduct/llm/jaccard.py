@@ -8,8 +8,9 @@ Three filters, none of which can lose a link, keep the pairs few:
 - a linked pair shares one of the first shingles of each set in the global order;
 - the sizes of two sets' fragments differ by no more than the sets themselves may.
 
-Pairs that pass form candidate groups, whose sets are then brought together once, and exact
-counts decide.  A shingle or group with many documents is split into parts, and pairs of
+Pairs that pass form candidate groups.  Within them the sizes of finer fragments are compared,
+since few fragments hardly tell long sets apart and would chain them into one group.  The sets
+of what still belongs together are then brought together once, and exact counts decide.  A shingle or group with many documents is split into parts, and pairs of
 parts meet in tasks of bounded size.  What leaves a task are trees that connect the linked
 documents, not all their pairs.
 
@@ -35,7 +36,8 @@ from aqueduct.llm.memory import trimmed
 from aqueduct.llm.words import SPACED, hashed_words, shingle_set
 from aqueduct.plans import storage
 
-ORDER_BITS, SLICES, FRAGMENTS = 21, 32, 64
+ORDER_BITS, SLICES = 21, 32
+FRAGMENT_BITS, FINE_BITS = 6, 10
 PART_DOCUMENTS, PART_SHINGLES = 1000, 400_000
 MARKS = 1 << 22
 
@@ -101,7 +103,13 @@ def roots(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def possible(n: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+def fragment_sizes(shingles: np.ndarray, bits: int) -> bytes:
+    """How many shingles fall into each of ``2 ** bits`` fragments, 255 at most."""
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def possible(n: np.ndarray, sizes: np.ndarray, a: int, b: np.ndarray | int, percent: int) -> np.ndarray:
     """Whether pairs of sets may still be similar enough, going by the sizes of their fragments."""
     apart = np.abs(sizes[a].astype(np.int16) - sizes[b]).sum(axis=-1)
     return apart * (100 + percent) <= (100 - percent) * (n[a] + n[b])
@@ -114,12 +122,16 @@ def candidate_edges(buckets: DataFrame, percent: int) -> DataFrame:
             pairs = []
             for r in batch.itertuples():
                 ids, n = np.asarray([m["id"] for m in r.members]), np.asarray([m["n"] for m in r.members])
-                sizes = np.frombuffer(b"".join(m["sizes"] for m in r.members), np.uint8).reshape(-1, FRAGMENTS)
+                sizes = np.frombuffer(b"".join(m["sizes"] for m in r.members), np.uint8).reshape(len(ids), -1)
                 if len(ids) == 2:
                     if possible(n, sizes, 0, 1, percent):
                         pairs.append((ids[0], ids[1]))
                     continue
-                linked = np.stack([possible(n, sizes, np.full(len(n), k), np.arange(len(n)), percent) for k in range(len(n))])
+                linked = np.zeros((len(n), len(n)), bool)
+                for k in range(len(n)):
+                    near = percent * np.maximum(n[k], n[k + 1:]) <= 100 * np.minimum(n[k], n[k + 1:])
+                    later = k + 1 + np.flatnonzero(near)
+                    linked[k, later] = linked[later, k] = possible(n, sizes, k, later, percent)
                 top = roots(linked)
                 pairs += [(ids[k], ids[t]) for k, t in enumerate(top) if k != t]
             yield pd.DataFrame(dict.fromkeys(pairs), columns=["a", "b"], dtype=np.int64) if not pairs else pd.DataFrame(list(dict.fromkeys(pairs)), columns=["a", "b"])
@@ -127,6 +139,12 @@ def candidate_edges(buckets: DataFrame, percent: int) -> DataFrame:
     return buckets.mapInPandas(trimmed(find), "a long, b long")
 
 
+def with_roots(found: DataFrame) -> DataFrame:
+    """Every id of a component, its smallest one included, beside that smallest id."""
+    return found.select(F.col("node").alias("id"), F.col("component").alias("group")).unionByName(
+        found.select(F.col("component").alias("id"), F.col("component").alias("group")).distinct())
+
+
 def shared_counts(members: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets share: counted in one fragment of the order after the other and summed."""
     sizes = [len(m) for m in members]
@@ -184,12 +202,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                     n = len(s)
                     first = n - (n * percent + 99) // 100 + 1 if n else 0
                     rank = np.lexsort((s, counts[(s & np.uint64(len(counts) - 1)).astype(np.int64)]))[:first]
-                    sizes = np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=FRAGMENTS), 255).astype(np.uint8)
-                    rows.append((n, str(n) + "-" + s.sum(dtype=np.uint64).tobytes().hex() + np.bitwise_xor.reduce(s * (s | np.uint64(1)), initial=np.uint64(0)).tobytes().hex(), s[rank].view(np.int64), sizes.tobytes()))
-                yield pd.DataFrame({"id": batch["id"].to_numpy(), **dict(zip(("n", "print", "first", "sizes"), zip(*rows, strict=True), strict=True))})
+                    rows.append((n, str(n) + "-" + s.sum(dtype=np.uint64).tobytes().hex() + np.bitwise_xor.reduce(s * (s | np.uint64(1)), initial=np.uint64(0)).tobytes().hex(), s[rank].view(np.int64), fragment_sizes(s, FRAGMENT_BITS), fragment_sizes(s, FINE_BITS)))
+                yield pd.DataFrame({"id": batch["id"].to_numpy(), **dict(zip(("n", "print", "first", "sizes", "fine"), zip(*rows, strict=True), strict=True))})
 
     described = spark.read.parquet(storage.write_table(
-        texts.mapInPandas(trimmed(describe), "id long, n long, print string, first array<long>, sizes binary"), f"{folder}/described"))
+        texts.mapInPandas(trimmed(describe), "id long, n long, print string, first array<long>, sizes binary, fine binary"), f"{folder}/described"))
     # One document stands for all with the same set; copies meet only as counts and a smallest id.
     classes = described.where("n > 0").groupBy("print").agg(F.min("id").alias("class"), F.countDistinct("id").alias("copies"))
     classes = spark.read.parquet(storage.write_table(classes, f"{folder}/classes"))
@@ -200,8 +217,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     met = split_pairs(firsts.join(shared, "shingle"), F.ceil(F.col("held") / PART_DOCUMENTS), "id")
     buckets = (met.join(alone.select("id", "n", "sizes"), "id").groupBy("shingle", "low", "high")
                .agg(F.collect_list(F.struct("id", "n", "sizes")).alias("members")).where(F.size("members") > 1))
-    groups = connected(candidate_edges(buckets, percent))
-    groups = groups.select(F.col("node").alias("id"), F.col("component").alias("group")).unionByName(groups.select(F.col("component").alias("id"), F.col("component").alias("group")).distinct())
+    rough = with_roots(connected(candidate_edges(buckets, percent)))
+    held = rough.groupBy("group").agg(F.count("*").alias("held"))
+    finer = (split_pairs(rough.join(alone.select("id", "n", "fine"), "id").join(held, "group"), F.ceil(F.col("held") / PART_DOCUMENTS), "id")
+             .groupBy("group", "low", "high").agg(F.collect_list(F.struct("id", "n", F.col("fine").alias("sizes"))).alias("members")).where(F.size("members") > 1))
+    groups = with_roots(connected(candidate_edges(finer, percent)))
 
     # Sets are made again only for documents whose mark is set; the join below settles the rest.
     mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int")

@@ -124,6 +124,17 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, parts):
     assert [tuple(r) for r in found] == [(k, len(s), component[k], links[k]) for k, s in enumerate(sets)]
 
 
+def test_long_texts_with_a_shared_passage_stay_apart(spark):
+    rng = np.random.default_rng(5)
+    passage = " ".join(f"shared{k}" for k in range(60))
+    texts = [" ".join([passage, *(f"w{v}" for v in rng.integers(0, 10**6, 3000))]) for _ in range(6)]
+    texts.append(texts[2] + " and a new ending")
+    found = jaccard.similar_documents(documents(spark, texts), words=5, percent=80).orderBy("doc_id").collect()
+    low = found[0]["doc_id"]
+    assert [r["component_id"] - low for r in found] == [0, 1, 2, 3, 4, 5, 2]
+    assert [r["n_links"] for r in found] == [0, 0, 1, 0, 0, 0, 1]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components.connected(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 101: 100}
