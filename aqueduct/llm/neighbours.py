@@ -15,7 +15,7 @@ part's best few come out, never all pairs.
 Defined results: vectors that are null, empty, zero or hold null or non-finite components
 take no part, nor do those of another length than most.  A query is never its own
 neighbour.  Equal scores are ordered by id.  Where fewer than ``k`` others exist, all are
-returned.  Ids are taken to be distinct.  Other columns are not read.
+returned; without any usable vector the result is empty.  Ids are taken to be distinct.  Other columns are not read.
 """
 
 from __future__ import annotations
@@ -109,6 +109,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 2, d
     size = size["n"] if size else 0
     rows = rows.where("id is not null").where(usable(F.col("vector"), size))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    if sample.empty:
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score double")
     hashing = Hashing.fit(unit_rows(sample["vector"])[1].reshape(len(sample), size), tables, directions, width, k)
     kind = rows.schema["vector"].dataType.simpleString()
 

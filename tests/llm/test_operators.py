@@ -239,6 +239,9 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert hits >= 0.9 * 150
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [(r.rank, r.vec_id) for r in neighbours.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)]
+    for unusable in (few.limit(0), few.withColumn("embedding", F.lit(None).cast("array<double>"))):
+        none = neighbours.nearest(unusable, F.col("vec_id") == 0)
+        assert none.columns == ["query_id", "rank", "vec_id", "score"] and none.count() == 0
 
 
 def test_neighbours_of_other_vectors_are_found_beside_groups_of_near_copies(spark):
