@@ -23,6 +23,10 @@ MISSING_TOKENS = ("N/A", "NA", "#N/A", "null", "NaN")
 # Optional sign, digits with optional fraction or a fraction alone, optional exponent.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# How nearly all keys and amounts are typed; they are read without stripping or any further test.
+PLAIN_KEY = r"^[0-9]{1,18}\z"
+PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]+)?\z"
+
 # The characters with the Unicode White_Space property: tab, line feed, vertical tab,
 # form feed, carriage return, space, next line, no-break space, ogham space mark,
 # en quad to hair space, line and paragraph separators, narrow no-break space,
@@ -62,7 +66,7 @@ def is_non_numeric(c: Column) -> Column:
 def parse_amount(c: Column) -> Column:
     """Numeric text as a double; missing and non-numeric cells give 0.0."""
     value = strip_unicode(c).try_cast("double")
-    return F.when(is_numeric(c), value).otherwise(F.lit(0.0))
+    return F.when(c.rlike(PLAIN_AMOUNT), c.try_cast("double")).when(is_numeric(c), value).otherwise(F.lit(0.0))
 
 
 def _scaled_digits(s: Column) -> tuple[Column, Column]:
@@ -87,7 +91,8 @@ def parse_key(c: Column) -> Column:
     kept = F.rpad(significant, before.cast("int"), "0")  # cuts or fills
     scaled = (F.when((significant == "") | (before <= 0), F.lit(0).cast("long"))
               .when(before <= 19, F.concat(F.when(s.startswith("-"), "-").otherwise(""), kept).try_cast("long")))
-    return F.when(is_numeric(c), F.when(F.lower(s).contains("e"), scaled).otherwise(plain))
+    return (F.when(c.rlike(PLAIN_KEY), c.try_cast("long"))
+            .when(is_numeric(c), F.when(F.lower(s).contains("e"), scaled).otherwise(plain)))
 
 
 def parse_key_or_zero(c: Column) -> Column:
