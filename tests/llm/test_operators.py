@@ -42,7 +42,8 @@ def made_up_texts(seed=1, n=60):
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_pieces_encode_like_whole_texts(name):
     encoder = PieceEncoder(tokenizer_path(name))
-    odd = [" ", "  a", "a  b", "a ", "a\n b", "it's don't", "É́ é", "İ ΣΑΣ", "ab1 2c", "x!! **y", "日本 語", "a\x85 b", "\r\n\r\n"]
+    odd = [" ", "  a", "a  b", "a ", "a\n b", "it's don't", "É́ é", "İ ΣΑΣ", "ab1 2c", "x!! **y", "日本 語", "a\x85 b", "\r\n\r\n",
+           "a.\nB.\nc d", "a\n\nb c", "\na b", "a b\n", "a\r\nb c", "a\n'll b", " a\nb"]
     for text in [*odd, *filter(None, made_up_texts())]:
         assert encoder.encode(text, 7).tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 7]
 
@@ -281,6 +282,22 @@ def test_hosts_without_outcomes_are_judged_by_domain_then_suffix_then_all(spark)
     assert found[4]["mean"] == pytest.approx(0.5)
 
 
+def test_owners_below_a_two_label_suffix_do_not_answer_for_each_other(spark):
+    outcomes = [("https://www.bad.co.uk/", True)] * 300 + [("https://good.co.uk/", False)] + [(f"https://d{k}.co.uk/", False) for k in range(20)]
+    pages = ["https://new.bad.co.uk/", "https://good.co.uk:8080/x", "https://other.co.uk/", "https://www.good.co.uk/"]
+    found = url_reputation.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id int, url string"),
+                                      spark.createDataFrame(outcomes, "url string, bad boolean"), []).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "allow", "allow"]
+
+
+def test_registered_domains_and_suffixes(spark):
+    hosts = ["a.b.co.uk", "b.co.uk", "co.uk", "www.a.com", "me@a.com:80", "10.1.2.3:80", "localhost", ""]
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select(
+        url_reputation.domain_of(F.col("host")), url_reputation.suffix_of(F.col("host"))).collect()
+    assert [tuple(r) for r in found] == [("b.co.uk", "co.uk"), ("b.co.uk", "co.uk"), ("co.uk", "co.uk"), ("a.com", "com"), ("a.com", "com"),
+                                         ("10.1.2.3", ""), ("localhost", "localhost"), ("", "")]
+
+
 def test_licences_are_named_confirmed_or_unknown(spark):
     docs = documents(spark, ["The river rose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "a quiet day", None, "",
                              "This work is licensed under the Quiet Harbour Commercial License, version 3."])
