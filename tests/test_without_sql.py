@@ -53,6 +53,29 @@ def test_period_report_has_a_column_per_measure_and_zone(spark, small):
     assert report.count() == analysis.list_periods(spark, small).where("measure = 'value'").count()
 
 
+def test_period_report_holds_each_zones_own_figures(spark, small):
+    columns = {
+        "Volume Billed": "billed_m3",
+        "Water Demand": "demand_m3",
+        "% Billed": "pct_billed",
+        "Total Billed EGP": "billed_value",
+        "Expected EGP Value": "expected_value",
+        "% Billed in EGP": "pct_billed_value",
+        "Commercial Losses": "loss",
+    }
+    figures = {}
+    for table in (analysis.zone_volume_billing(spark, small), analysis.zone_commercial_losses(spark, small)):
+        for r in table.collect():
+            figures.setdefault((r.period, r.zone), {}).update(r.asDict())
+    for row in analysis.period_report(spark, small).collect():
+        cells = row.asDict()
+        assert cells.pop("period_label") == f"{row.period:%m/%y}"
+        period = cells.pop("period")
+        for name, value in cells.items():
+            label, zone = name.rsplit(" - ", 1)
+            assert value == figures.get((period, int(zone)), {}).get(columns[label]), (period, name)
+
+
 def test_block_ledger_joins_assignment_to_block_totals(spark, small):
     ledger = analysis.block_ledger(spark, small).toPandas()
     totals = analysis.block_totals(spark, small).toPandas()
