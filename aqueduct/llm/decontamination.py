@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aqueduct.llm.memory import trimmed
 from aqueduct.llm.words import ALPHANUMERIC, hashed_words
 
 SHARD_WORDS = 1 << 20
@@ -134,7 +135,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, words: int = 10, text_co
                         matches[low + k] += [dict(zip(("item", "item_start", "start", "length"), m, strict=True)) for m in joined(hits)]
                 yield batch.assign(n_words=counts, matches=matches)
 
-        return df.mapInPandas(scan, schema)
+        return df.mapInPandas(trimmed(scan), schema)
 
     held, size = [], 0
     for item in benchmark.select(F.col(item_column).cast("string"), F.col(item_text_column)).toLocalIterator():

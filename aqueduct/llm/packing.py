@@ -31,6 +31,8 @@ from aqueduct.llm.tokens import KEPT_PIECES, encoder
 
 SIZES = (256, 512, 1024, 2048, 4096)
 GROUP_TOKENS = 1 << 22
+#: Ids handed to Spark at once, so that a group isn't copied whole on its way out.
+TOKENS_AT_ONCE = 1 << 19
 PIECE = "start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long, window_size int, step long"
 
 
@@ -97,16 +99,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, sizes: Sequence[in
     kept = docs.select(F.col(id_column), F.col(text_column).alias("text"), F.spark_partition_id().alias("part"))
     kind = kept.schema[0].dataType.simpleString()
 
-    def emit(names: list, ids: list[np.ndarray], first: int) -> pd.DataFrame:
+    def emit(names: list, ids: list[np.ndarray], first: int) -> Iterator[pd.DataFrame]:
         windows = list(fill_windows([len(i) for i in ids], sizes))
-        rows = []
+        columns = [id_column, *(c.split()[0] for c in PIECE.split(", "))]
+        rows, held = [], 0
         for k, ((size, pieces), step) in enumerate(zip(windows, deal_steps(windows, step_tokens), strict=True)):
+            if held >= TOKENS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
             offset = 0
+            held += size
             for doc, start, n in pieces:
                 piece = ids[doc][start:start + n]
                 rows.append((names[doc], start, n, piece.astype(np.int32) if with_ids else None, zlib.crc32(piece), len(ids[doc]), first + k, offset, size, first + step))
                 offset += n
-        return pd.DataFrame(rows, columns=[id_column, *(c.split()[0] for c in PIECE.split(", "))])
+        yield pd.DataFrame(rows, columns=columns)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = encoder(tokenizer, kept_pieces)
@@ -119,11 +126,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, sizes: Sequence[in
                 ids.append(code.encode(text, end))
                 held += len(ids[-1])
                 if held >= GROUP_TOKENS:
-                    out = emit(names, ids, first)
-                    yield out
+                    for out in emit(names, ids, first):
+                        yield out
                     first = int(out["sequence_id"].max()) + 1
                     names, ids, held = [], [], 0
         if names:
-            yield emit(names, ids, first)
+            yield from emit(names, ids, first)
 
     return kept.mapInPandas(trimmed(pack), f"`{id_column}` {kind}, {PIECE}")

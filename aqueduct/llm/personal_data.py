@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aqueduct.llm.memory import trimmed
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("secret", "number")
 KINDS = BASE_KINDS + LEARNED_KINDS
@@ -296,7 +298,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, text_colum
                 batch[text_column] = [t if t is None else mask(t, f[1]) for t, f in zip(batch[text_column], found, strict=True)]
             yield batch.assign(base_spans=[rows(f[0]) for f in found], spans=[rows(f[1]) for f in found])
 
-    return out.mapInPandas(scan, out.schema)
+    return out.mapInPandas(trimmed(scan), out.schema)
 
 
 def count_of(spans: Column, kind: str) -> Column:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqueduct.llm.memory import trimmed
 from aqueduct.llm.words import SPACED, hashed_words
 
 PASSAGE_WORDS = 64
@@ -144,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000, id_colu
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = (texts.join(F.broadcast(chosen), "id")  # at most most_labelled rows of two numbers
-            .mapInPandas(encode, "id string, label double, size int, x binary").toPandas().sort_values(["id", "x"]))
+            .mapInPandas(trimmed(encode), "id string, label double, size int, x binary").toPandas().sort_values(["id", "x"]))
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, FEATURES)
     return train_model(x, np.concatenate([[0], np.cumsum(rows["size"])]).astype(np.int64), rows["label"].to_numpy())
 
@@ -158,4 +159,4 @@ def score_documents(docs: DataFrame, model: AttentionModel, text_column: str = "
             texts = batch[text_column].tolist()
             yield batch.assign(score=np.concatenate([np.zeros(0), *(model.score(texts[k:k + 500]) for k in range(0, len(texts), 500))]))
 
-    return out.mapInPandas(scan, out.schema)
+    return out.mapInPandas(trimmed(scan), out.schema)

@@ -48,10 +48,8 @@ class PieceEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        with open(path, encoding="utf-8") as f:
-            normalizer = json.load(f)["normalizer"]
         #: A vocabulary without a normalizer keeps the space at the front of the piece that follows it.
-        self.lead, self.written, self.folds = (" ", "\u0120", False) if normalizer is None else ("", "", True)
+        self.lead, self.written, self.folds = (" ", "\u0120", False) if self.tokenizer.normalizer is None else ("", "", True)
         self.line_end = self.ids("\n")
 
     def __missing__(self, piece: str) -> bytes:

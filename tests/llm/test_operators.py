@@ -303,3 +303,15 @@ def test_licences_are_named_confirmed_or_unknown(spark):
                              "This work is licensed under the Quiet Harbour Commercial License, version 3."])
     found = licences.find_licences(docs, licences.fit(docs)).orderBy("doc_id").collect()
     assert [(r.doc_id, r.number, r.family) for r in found] == [(0, 1, "mit"), (1, 0, "apache"), (5, 0, "unknown")]
+
+
+def test_workers_give_memory_back_after_every_stage(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "another text")], "item_id string, text string")
+    wrapped = []
+    for module in (quality, decontamination, personal_data):
+        monkeypatch.setattr(module, "trimmed", lambda work, name=module.__name__: wrapped.append(name) or work)
+    quality.score_documents(docs, None)
+    decontamination.find_matches(docs, items)
+    personal_data.find_personal_data(docs)
+    assert len(set(wrapped)) == 3
