@@ -108,11 +108,16 @@ def workbook_table(cells: DataFrame) -> DataFrame:
 
 
 def read_xlsx_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The first sheet of one workbook as raw text columns ``columns`` plus 0-based data ``row``; empty rows count."""
+    """The first sheet of a workbook as raw text columns ``columns`` plus 0-based data ``row``; empty rows count.
+
+    ``path`` may be a folder of workbooks that hold a long sheet's consecutive rows, each with a header row.
+    """
     rows = read_workbook_rows(spark, path)
-    headers = rows.where(F.col("sheet_row") == 0).select("file", F.col("cells").alias("headers"))
-    return (rows.where(F.col("sheet_row") > 0).join(headers, "file")
-            .select((F.col("sheet_row") - 1).alias("row"),
+    before = F.sum("rows").over(Window.orderBy("file")) - F.col("rows")
+    files = (rows.groupBy("file").agg(F.min_by("cells", "sheet_row").alias("headers"), F.max("sheet_row").alias("rows"))
+             .select("file", "headers", before.alias("before")))
+    return (rows.where(F.col("sheet_row") > 0).join(files, "file")
+            .select((F.col("before") + F.col("sheet_row") - 1).alias("row"),
                     *[F.get("cells", F.array_position("headers", F.lit(c)) - 1).alias(c) for c in columns]))
 
 
