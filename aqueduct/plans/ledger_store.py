@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aqueduct.operators import ledger as cells
 from aqueduct.plans.ingest import ledger_columns, read_ledger, write_ledger
-from aqueduct.plans.storage import write_table
+from aqueduct.plans.storage import materialize, write_table
 
 
 @dataclass(frozen=True, order=True)
@@ -110,7 +110,7 @@ class LedgerStore:
         :func:`~aqueduct.operators.ledger.check_period_labels` does.
         """
         known = [w.path for w in self.writes("headers") if w.complete]
-        headers = delivery.select("source_file", "period_label").distinct()
+        headers = materialize(delivery.select("source_file", "period_label").distinct())  # so the cells are read once
         if known:
             seen = self.spark.read.schema("source_file string, period_label string").parquet(*known)
             headers = headers.join(seen, ["source_file", "period_label"], "left_anti")
