@@ -76,12 +76,8 @@ def _scaled_digits(s: Column) -> tuple[Column, Column]:
     return F.concat(whole, fraction), F.length(whole) + F.regexp_extract(s, "[eE](.*)$", 1).try_cast("long")
 
 
-def parse_key(c: Column) -> Column:
-    """Numeric text truncated toward zero to a long; null for missing or non-numeric text, and beyond a long's range.
-
-    The digits before the point are taken as they stand, so a key of any length keeps
-    all of them and is never rounded.
-    """
+def _typed_key(c: Column) -> Column:
+    """:func:`parse_key` for text of any kind."""
     s = strip_unicode(c)
     whole = F.substring_index(s, ".", 1)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
@@ -91,8 +87,19 @@ def parse_key(c: Column) -> Column:
     kept = F.rpad(significant, before.cast("int"), "0")  # cuts or fills
     scaled = (F.when((significant == "") | (before <= 0), F.lit(0).cast("long"))
               .when(before <= 19, F.concat(F.when(s.startswith("-"), "-").otherwise(""), kept).try_cast("long")))
-    return (F.when(c.rlike(PLAIN_KEY), c.try_cast("long"))
-            .when(is_numeric(c), F.when(F.lower(s).contains("e"), scaled).otherwise(plain)))
+    return F.when(is_numeric(c), F.when(F.lower(s).contains("e"), scaled).otherwise(plain))
+
+
+def parse_key(c: Column) -> Column:
+    """Numeric text truncated toward zero to a long; null for missing or non-numeric text, and beyond a long's range.
+
+    The digits before the point are taken as they stand, so a key of any length keeps
+    all of them and is never rounded.  The long rule for unusual text is applied through an array
+    of one: it then stays out of the code generated for a table's rows, which Java would
+    otherwise find too long to compile and interpret for every row.
+    """
+    unusual = F.get(F.transform(F.array(c), _typed_key), F.lit(0))
+    return F.when(c.rlike(PLAIN_KEY), c.try_cast("long")).otherwise(unusual)
 
 
 def parse_key_or_zero(c: Column) -> Column:

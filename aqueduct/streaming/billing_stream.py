@@ -94,8 +94,9 @@ class ZoneTotals:
     """Billed totals per zone and month, kept as the sum of what each batch changed.
 
     A cell that wins its subscription's month adds its amount and takes away that of the cell it
-    replaces.  So a late cell costs one key, and no month is summed again.  ``owners`` names each
-    linked subscription's zone; pass a written table, as every batch reads it.
+    replaces.  So a late cell costs one key, and no month is summed again; of the ledger, only the
+    months that the batch has cells for are read.  ``owners`` names each linked subscription's
+    zone; pass a written table, as every batch reads it.
     """
 
     def __init__(self, spark: SparkSession, path: str, owners: DataFrame):
@@ -104,7 +105,9 @@ class ZoneTotals:
     def __call__(self, store: LedgerStore, write: Write, batch_id: int) -> None:
         keys, amount = ["subscription_id", "period"], store.measure
         new = read_ledger(self.spark, write.path, amount).select(*keys, F.col(amount).alias("new"), "row_id")
-        old = store.read(before=write.number).select(*keys, F.col(amount).alias("old"), F.col("row_id").alias("old_row_id"))
+        months = [r.period for r in new.select("period").distinct().collect()]
+        old = (store.read(before=write.number).where(F.col("period").isin(months))
+               .select(*keys, F.col(amount).alias("old"), F.col("row_id").alias("old_row_id")))
         won = new.join(old, keys, "left").where("old_row_id IS NULL OR row_id < old_row_id")
         signed = won.select(*keys, F.explode(F.array(F.col("new"), -F.col("old"))).alias("amount"))
         ordinary = F.abs("amount") < billing.WHOLE_DOUBLES

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 from aqueduct.plans.ledger_store import LedgerStore
 from aqueduct.streaming import billing_stream as bs
@@ -51,3 +52,17 @@ def test_zone_totals_follow_winners_and_replays(spark, scratch):
     assert batch(1, *late) == expected
     assert batch(1, *late) == expected  # replayed after a failure
     assert batch(2, (1, january, 99.0, 8)) == expected  # a later row changes nothing
+
+
+def test_zone_totals_read_only_the_months_of_a_batch(spark, scratch):
+    owners = spark.createDataFrame([(1, 5)], "subscription_id long, zone long")
+    store, totals = LedgerStore(spark, f"{scratch}/ledger", "volume"), bs.ZoneTotals(spark, f"{scratch}/totals", owners)
+    summary = spark.createDataFrame([(5, 1000.0, 0.0)], "zone long, population double, non_user_pct double")
+    january, february = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    for batch_id, (period, amount, row) in enumerate(((january, 10.0, 7), (february, 3.0, 7), (february, 4.0, 2))):
+        ledger = spark.createDataFrame([(1, period, amount, row, "s.csv")], "subscription_id long, period date, volume double, row_id long, source_file string")
+        totals(store, store.append(ledger, f"batch-{batch_id}"), batch_id)
+        for path in glob.glob(f"{scratch}/ledger/rows/*/period=2023-01-01/*.parquet"):
+            with open(path, "w") as file:
+                file.write("made up for the test: nobody can read this month any more")
+    assert {r.period: r.billed for r in totals.read(summary).collect()} == {january: 10.0, february: 4.0}
