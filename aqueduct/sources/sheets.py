@@ -10,11 +10,12 @@ offset to its position within the split.
 
 from __future__ import annotations
 
+import ctypes
 import itertools
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,12 +74,25 @@ def read_parquet_sheet(spark: SparkSession, path: str) -> DataFrame:
 ROWS_AT_ONCE = 2000
 
 
-def _rows_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_ROW_SCHEMA = pa.schema([("file", pa.string()), ("sheet_row", pa.int64()), ("cells", pa.list_(pa.string()))])
+
+
+def give_memory_back() -> None:
+    """Give the system what this process has freed; the C library otherwise keeps it, and a worker serves many workbooks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some systems have it
+    if trim:
+        trim(0)
+
+
+def _rows_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark sends many small files at once; one at a time is taken out and parsed."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            numbered = enumerate(workbooks.workbook_rows(content))
+            numbered = enumerate(workbooks.workbook_rows(content.as_py()))
             while rows := list(itertools.islice(numbered, ROWS_AT_ONCE)):
-                yield pd.DataFrame({"file": path, "sheet_row": [k for k, _ in rows], "cells": [cells for _, cells in rows]})
+                yield pa.record_batch([[path.as_py()] * len(rows), *map(list, zip(*rows, strict=True))], schema=_ROW_SCHEMA)
+            give_memory_back()
 
 
 def read_workbook_rows(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -90,7 +104,7 @@ def read_workbook_rows(spark: SparkSession, path: str, pattern: str = "*") -> Da
     for module in (workbooks, sys.modules[__name__]):  # executors need not have this package installed
         cloudpickle.register_pickle_by_value(module)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(path))
-    return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInPandas(
+    return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInArrow(
         _rows_of_files, "file string, sheet_row long, cells array<string>")
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from aqueduct.operators.ledger import PeriodLabelConflict
 from aqueduct.plans import deliveries
 from aqueduct.sources.deliveries import MissingColumn
+from aqueduct.sources import sheets
 from aqueduct.sources.sheets import UnsupportedFormat
 from aqueduct.sources.workbooks import workbook_rows
 
@@ -56,6 +58,21 @@ def test_workbook_cells_keep_dates_gaps_and_odd_characters(scratch):
         assert list(workbook_rows(f.read())) == [["2023-01-01 00:00:00"]]
 
 
+def test_workbooks_that_come_together_are_opened_one_at_a_time(scratch):
+    path = put_workbook(scratch, "a.xlsx", '<row r="1"><c><v>7</v></c></row>')
+    with zipfile.ZipFile(path, "a") as z:
+        z.writestr("xl/media/picture.png", bytes(1_000_000))  # made up, so that the file is large
+    with open(path, "rb") as file:
+        batch = pa.record_batch({"path": [f"{k}.xlsx" for k in range(20)], "content": [file.read()] * 20})
+    tracemalloc.start()
+    try:
+        found = [row for rows in sheets._rows_of_files(iter([batch])) for row in rows.to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+    assert found == [{"file": f"{k}.xlsx", "sheet_row": 0, "cells": ["7"]} for k in range(20)]
+
+
 def test_bill_sheets_match_cells_with_their_own_headers(spark, scratch):
     source = f"{scratch}/bills"
     put(source, "b.csv", "﻿Subscription Number,Notes,Jan-23,Feb-23\n7,\"x, y\",1.5,abc\nB-1,,9,9\n8.0,,,3\n")
