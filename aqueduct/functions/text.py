@@ -60,7 +60,7 @@ def is_numeric(c: Column) -> Column:
 
 def is_non_numeric(c: Column) -> Column:
     """True when the cell holds text that is neither missing nor numeric."""
-    return ~is_missing(c) & ~is_numeric(c)
+    return F.when(c.rlike(PLAIN_AMOUNT), F.lit(False)).otherwise(~is_missing(c) & ~is_numeric(c))
 
 
 def parse_amount(c: Column) -> Column:

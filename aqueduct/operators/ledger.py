@@ -18,7 +18,7 @@ change no winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqueduct.functions import periods
@@ -49,15 +49,18 @@ def label_periods(raw: DataFrame) -> DataFrame:
     return F.broadcast(raw.sparkSession.createDataFrame(found, "period_label string, period date"))
 
 
-def parsed_cells(raw: DataFrame) -> DataFrame:
-    """Raw cells with ``period``, ``subscription_id`` and parsed ``amount`` alongside the raw text."""
+def parsed_cells(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Raw cells with ``period``, ``subscription_id`` and parsed ``amount`` alongside the raw text.
+
+    ``headers`` may give the sheets' distinct headers, if the caller has them; the cells are then not read for them.
+    """
     cells = raw.select(
         "row_id", "source_file", "subscription_number", "period_label", F.col("amount").alias("raw_amount"),
         "loaded_at",
         parse_key(F.col("subscription_number")).alias("subscription_id"),
         parse_amount(F.col("amount")).alias("amount"),
     )
-    return cells.join(label_periods(raw), "period_label", "left")
+    return cells.join(label_periods(raw if headers is None else headers), "period_label", "left")
 
 
 def period_cells(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -84,9 +87,29 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
                  F.min_by("source_file", "row_id").alias("source_file")))
 
 
-def build_ledger(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """The ledger: ``subscription_id, period, amount, row_id, source_file``."""
-    return pick_winners(ledger_candidates(raw, parsed).select(*LEDGER_COLUMNS))
+def pick_numbered_winners(candidates: DataFrame, names: DataFrame) -> DataFrame:
+    """:func:`pick_winners` for cells whose ``source_file`` is one of ``names``, a table with a row per sheet or more.
+
+    Each file's name is carried as a number.  Spark then aggregates by hashing; to carry a
+    text along, it would sort all cells, before and after the shuffle.
+    """
+    numbers = F.broadcast(names.where(F.col("source_file").isNotNull()).select("source_file").distinct()
+                          .select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("file_number")))
+    winners = (candidates.join(numbers, "source_file", "left")
+               .groupBy("subscription_id", "period")
+               .agg(F.min_by("amount", "row_id").alias("amount"),
+                    F.min("row_id").alias("row_id"),
+                    F.min_by("file_number", "row_id").alias("file_number")))
+    return winners.join(numbers, "file_number", "left").select(*LEDGER_COLUMNS)
+
+
+def build_ledger(raw: DataFrame, parsed: DataFrame | None = None, headers: DataFrame | None = None) -> DataFrame:
+    """The ledger: ``subscription_id, period, amount, row_id, source_file``.
+
+    It is built faster with ``headers``, the distinct ``source_file, period_label`` of ``raw``.
+    """
+    candidates = ledger_candidates(raw, parsed).select(*LEDGER_COLUMNS)
+    return pick_winners(candidates) if headers is None else pick_numbered_winners(candidates, headers)
 
 
 def as_measure(ledger: DataFrame, measure: str) -> DataFrame:

@@ -73,16 +73,22 @@ class LedgerStore:
         needed = set(self._needed())
         return [w.path for w in self.writes() if w not in needed]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The ledger, or what it was before write ``before``."""
-        found = self.spark.createDataFrame([], "subscription_id long, period date, amount double, row_id long, source_file string")
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The rows of all writes, or of those before write ``before``; a key has one for each write that gave it."""
+        found = None
         for write in self._needed(before):
-            if write.kind == "months":
+            if write.kind == "months" and found is not None:
                 start, end = write.name.split("_")
                 found = found.where(~F.col("period").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
             rows = read_ledger(self.spark, write.path, self.measure).withColumnRenamed(self.measure, "amount")
-            found = found.unionByName(rows)
-        return cells.as_measure(cells.pick_winners(found), self.measure)
+            found = rows if found is None else found.unionByName(rows)
+        if found is None:
+            return self.spark.createDataFrame([], "subscription_id long, period date, amount double, row_id long, source_file string")
+        return found
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The ledger, or what it was before write ``before``."""
+        return cells.as_measure(cells.pick_winners(self.rows(before)), self.measure)
 
     def append(self, winners: DataFrame, name: str = "") -> Write:
         """Add ledger-shaped rows, one per key.  A completed write of the same ``name`` is returned as it is."""
@@ -103,23 +109,26 @@ class LedgerStore:
         if len(self._needed()) > self.compact_after:
             write_ledger(self.read().select(*ledger_columns(self.measure)), self._new("rows", "base", "")[1], self.measure)
 
-    def check_headers(self, delivery: DataFrame) -> None:
+    def check_headers(self, delivery: DataFrame) -> DataFrame:
         """Refuse a delivery that names a month otherwise than its sheet did before; keep its headers for later ones.
 
+        Returns the delivery's distinct ``source_file, period_label``.
+
         Raises :class:`~aqueduct.operators.ledger.PeriodLabelConflict` as
         :func:`~aqueduct.operators.ledger.check_period_labels` does.
         """
         known = [w.path for w in self.writes("headers") if w.complete]
-        headers = materialize(delivery.select("source_file", "period_label").distinct())  # so the cells are read once
+        delivered = headers = materialize(delivery.select("source_file", "period_label").distinct())  # so the cells are read once
         if known:
             seen = self.spark.read.schema("source_file string, period_label string").parquet(*known)
             headers = headers.join(seen, ["source_file", "period_label"], "left_anti")
             if not headers.take(1):
-                return
+                return delivered
             cells.check_period_labels(headers.unionByName(seen))
         else:
             cells.check_period_labels(headers)
         write_table(headers, self._new("headers", "rows", "")[1])
+        return delivered
 
 
 def merge_delivery(store: LedgerStore, delivery: DataFrame, name: str = "") -> DataFrame:
@@ -127,10 +136,11 @@ def merge_delivery(store: LedgerStore, delivery: DataFrame, name: str = "") -> D
 
     Returns the delivery's non-numeric amount cells, which the caller reports.
     """
-    store.check_headers(delivery)
-    store.append(cells.as_measure(cells.build_ledger(delivery), store.measure), name)
+    headers = store.check_headers(delivery)
+    parsed = cells.parsed_cells(delivery, headers)
+    store.append(cells.as_measure(cells.build_ledger(delivery, parsed, headers), store.measure), name)
     store.compact()
-    return cells.non_numeric_amounts(delivery)
+    return cells.non_numeric_amounts(delivery, parsed)
 
 
 def backfill_months(store: LedgerStore, raw: DataFrame, start: str, end: str) -> None:

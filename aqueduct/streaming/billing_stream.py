@@ -57,10 +57,10 @@ class LedgerSink:
         self.after_append = after_append
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.check_headers(batch)
-        parsed = cells.parsed_cells(batch)
+        headers = self.store.check_headers(batch)
+        parsed = cells.parsed_cells(batch, headers)
         write_table(cells.non_numeric_amounts(batch, parsed), f"{self.reports_path}/batch_id={batch_id}")
-        write = self.store.append(cells.as_measure(cells.build_ledger(batch, parsed), self.store.measure), f"batch-{batch_id}")
+        write = self.store.append(cells.as_measure(cells.build_ledger(batch, parsed, headers), self.store.measure), f"batch-{batch_id}")
         if self.after_append is not None:
             self.after_append(self.store, write, batch_id)
         self.store.compact()
@@ -95,8 +95,9 @@ class ZoneTotals:
 
     A cell that wins its subscription's month adds its amount and takes away that of the cell it
     replaces.  So a late cell costs one key, and no month is summed again; of the ledger, only the
-    months that the batch has cells for are read.  ``owners`` names each linked subscription's
-    zone; pass a written table, as every batch reads it.
+    months that the batch has cells for are read.  Old and new rows are dealt out by subscription
+    once, which serves to compare them and to find their zones.  ``owners`` names each linked
+    subscription's zone; pass a written table, as every batch reads it.
     """
 
     def __init__(self, spark: SparkSession, path: str, owners: DataFrame):
@@ -104,11 +105,15 @@ class ZoneTotals:
 
     def __call__(self, store: LedgerStore, write: Write, batch_id: int) -> None:
         keys, amount = ["subscription_id", "period"], store.measure
-        new = read_ledger(self.spark, write.path, amount).select(*keys, F.col(amount).alias("new"), "row_id")
+        new = read_ledger(self.spark, write.path, amount).select(*keys, F.col(amount).alias("amount"), "row_id", F.lit(True).alias("is_new"))
         months = [r.period for r in new.select("period").distinct().collect()]
-        old = (store.read(before=write.number).where(F.col("period").isin(months))
-               .select(*keys, F.col(amount).alias("old"), F.col("row_id").alias("old_row_id")))
-        won = new.join(old, keys, "left").where("old_row_id IS NULL OR row_id < old_row_id")
+        old = (store.rows(before=write.number).where(F.col("period").isin(months))
+               .select(*keys, "amount", "row_id", F.lit(False).alias("is_new")))
+        new_row, old_row = F.when(F.col("is_new"), F.col("row_id")), F.when(~F.col("is_new"), F.col("row_id"))
+        won = (new.unionByName(old).repartition("subscription_id").groupBy(*keys)
+               .agg(F.max("is_new").alias("is_new"), F.min(new_row).alias("row_id"), F.min(old_row).alias("old_row_id"),
+                    F.min_by("amount", new_row).alias("new"), F.min_by("amount", old_row).alias("old"))
+               .where("is_new AND (old_row_id IS NULL OR row_id < old_row_id)"))
         signed = won.select(*keys, F.explode(F.array(F.col("new"), -F.col("old"))).alias("amount"))
         ordinary = F.abs("amount") < billing.WHOLE_DOUBLES
         changes = (signed.join(self.owners.select("subscription_id", "zone"), "subscription_id", "left").groupBy("zone", "period")

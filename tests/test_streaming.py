@@ -1,6 +1,7 @@
 import datetime as dt
 import glob
 
+from aqueduct.operators import ledger
 from aqueduct.plans.ledger_store import LedgerStore
 from aqueduct.streaming import billing_stream as bs
 
@@ -66,3 +67,13 @@ def test_zone_totals_read_only_the_months_of_a_batch(spark, scratch):
             with open(path, "w") as file:
                 file.write("made up for the test: nobody can read this month any more")
     assert {r.period: r.billed for r in totals.read(summary).collect()} == {january: 10.0, february: 4.0}
+
+
+def test_winners_keep_their_sheet_without_a_sort_of_the_cells(spark):
+    # Made-up cells, one of a sheet without a name.
+    rows = [(2, "b.csv", "42", "Jan-23", "10", T), (1, "a.csv", "42", "01/23", "7", T), (5, None, "43", "Jan-23", "3", T), (6, "a.csv", "43", "Jan-23", "4", T)]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    found = ledger.build_ledger(raw, headers=raw.select("source_file", "period_label").distinct())
+    january = dt.date(2023, 1, 1)
+    assert sorted(map(tuple, found.collect())) == [(42, january, 7.0, 1, "a.csv"), (43, january, 3.0, 5, None)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
