@@ -104,7 +104,8 @@ def ingest_bill_sheets(spark: SparkSession, folder: str, measure: str, out: str)
     cells = (keyed.where(F.col("subscription_id").isNotNull()).select("*", F.explode("months").alias("month"))
              .select("subscription_id", F.col("month.period").alias("period"), parse_amount(F.get("cells", F.col("month.position"))).alias("amount"),
                      "row_id", "source_file"))
-    path = ingest.write_ledger(ledger.as_measure(ledger.pick_winners(cells), measure), f"{out}/ledger", measure)
+    winners = ledger.pick_numbered_winners(cells, delivery.files.select(F.col("sheet").alias("source_file")))
+    path = ingest.write_ledger(ledger.as_measure(winners, measure), f"{out}/ledger", measure)
     return ingest.read_ledger(spark, path, measure)
 
 
